@@ -4,7 +4,7 @@ regular tables and on the copy with nulls, repeats and duplicate keys."""
 import pytest
 
 from compare import assert_same, duck
-from tidemark.plans import jobs
+from tidemark.plans import characters, jobs, messaging
 from tidemark.plans import oracle_sql as sql
 
 CASES = {
@@ -48,6 +48,13 @@ CASES = {
     ),
     "sync_with_lookback": (jobs.sync_with_lookback, sql.SYNC_WITH_LOOKBACK_SQL),
     "sync_resume_after_stop": (jobs.sync_resume_after_stop, sql.SYNC_USER_SESSIONS_SQL),
+    "gender_distribution": (characters.gender_distribution, sql.GENDER_DISTRIBUTION_SQL),
+    "marital_distribution": (characters.marital_distribution, sql.MARITAL_DISTRIBUTION_SQL),
+    "universe_distribution": (characters.universe_distribution, sql.UNIVERSE_DISTRIBUTION_SQL),
+    "team_counts_csv_export": (characters.team_counts_csv_export, sql.TEAM_COUNTS_SQL),
+    "character_table_snapshot": (characters.character_table_snapshot, sql.CHARACTER_ROWS_SQL),
+    "topic_distinct_messages": (messaging.topic_distinct_messages, sql.TOPIC_DISTINCT_MESSAGES_SQL),
+    "stream_sync_event_logs": (messaging.stream_sync_event_logs, sql.SYNC_EVENT_LOGS_SQL),
 }
 
 

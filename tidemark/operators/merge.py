@@ -8,6 +8,7 @@ target is streamed through a hash lookup instead of being shuffled.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,16 +26,22 @@ def upsert(
     keys: Sequence[str],
     delta_rows: int | None = None,
     broadcast_rows: int = BROADCAST_KEY_LIMIT,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Insert new keys and replace every non-key column of existing keys.
 
     ``delta`` must hold one row per key.  Its rows win unconditionally, as an
-    ``INSERT ... ON CONFLICT DO UPDATE`` would.
+    ``INSERT ... ON CONFLICT DO UPDATE`` would.  With ``null_safe`` a null
+    key matches a null key, for grouping keys where null is a group.
     """
-    delta_keys = delta.select(*keys)
+    delta_keys = delta.select(*[F.col(k).alias(f"_key_{k}") for k in keys])
     if delta_rows is not None and delta_rows <= broadcast_rows:
         delta_keys = F.broadcast(delta_keys)
-    kept = target.join(delta_keys, list(keys), "left_anti")
+    pairs = [(target[k], delta_keys[f"_key_{k}"]) for k in keys]
+    condition = reduce(
+        lambda a, b: a & b, [t.eqNullSafe(d) if null_safe else t == d for t, d in pairs]
+    )
+    kept = target.join(delta_keys, condition, "left_anti")
     return kept.unionByName(delta.select(*target.columns))
 
 

@@ -366,3 +366,16 @@ def monthly_syncs_sql(lookback_days: int | None = None) -> str:
 
 SESSIONS_AFTER_MONTHLY_SYNCS_SQL = monthly_syncs_sql()
 SYNC_WITH_LOOKBACK_SQL = monthly_syncs_sql(lookback_days=30)
+
+GENDER_DISTRIBUTION_SQL = 'SELECT "Gender", count(*) AS characters FROM comic_characters GROUP BY 1'
+MARITAL_DISTRIBUTION_SQL = 'SELECT "Marital", count(*) AS characters FROM comic_characters GROUP BY 1'
+UNIVERSE_DISTRIBUTION_SQL = 'SELECT "Universe", count(*) AS characters FROM comic_characters GROUP BY 1'
+TEAM_COUNTS_SQL = 'SELECT "Teams", count(*) AS count FROM comic_characters GROUP BY 1'
+CHARACTER_ROWS_SQL = "SELECT * FROM comic_characters"
+
+TOPIC_DISTINCT_MESSAGES_SQL = """
+SELECT value, count(*) AS copies,
+    first("partition" ORDER BY "timestamp", "partition", "offset") AS first_partition,
+    first("offset" ORDER BY "timestamp", "partition", "offset") AS first_offset
+FROM topic_messages WHERE value IS NOT NULL GROUP BY value
+"""
