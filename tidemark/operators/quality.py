@@ -57,9 +57,17 @@ def between(column: str, low: int, high: int, rule: str = RATING_RANGE) -> Rule:
 def reasons(d: DataFrame, rules: Sequence[Rule]) -> Column:
     """Array of ``rule:column`` labels of every rule the row breaks (empty when
     the row is valid).  Predicates are written null-safe; one that still
-    evaluates to null counts as broken rather than letting the row through."""
-    return F.array_compact(
-        F.array(*[F.when(F.coalesce(r.broken(d), F.lit(True)), F.lit(r.label)) for r in rules])
+    evaluates to null counts as broken rather than letting the row through.
+
+    The array is a concatenation of one- or zero-element arrays rather than
+    a filtered array: filtering takes a lambda, and lambdas keep the whole
+    projection out of whole-stage code generation."""
+    none = F.array().cast("array<string>")
+    return F.concat(
+        *[
+            F.when(F.coalesce(r.broken(d), F.lit(True)), F.array(F.lit(r.label))).otherwise(none)
+            for r in rules
+        ]
     )
 
 

@@ -21,10 +21,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import latest_per_key, merge_newest, newer_than, reasons, upsert, violations
+from tidemark.operators.layout import spread
 from tidemark.plans.specs import TableSpec
 from tidemark.sinks.versioned import VersionedTable
 from tidemark.sources.documents import read_documents
@@ -46,7 +47,7 @@ def read_collection(
 def checked(docs: DataFrame, spec: TableSpec) -> DataFrame:
     """Candidates (non-null cursor) as target columns plus ``_id`` and a
     ``_reasons`` array naming every broken rule."""
-    candidates = docs.where(F.col(spec.cursor).isNotNull())
+    candidates = spread(docs.where(F.col(spec.cursor).isNotNull()), "_id")
     return candidates.select(
         candidates["_id"],
         *spec.project(candidates),
@@ -113,55 +114,66 @@ def sync_collection(
     mark and their rows replace existing keys unconditionally.  With it,
     documents up to ``lookback`` before the mark are read again and each key
     keeps the newest row over target and delta, ties going to the delta.
-    ``strict`` raises :class:`ConstraintViolation` before anything is written
-    if any candidate breaks a rule.
+    ``strict`` raises :class:`ConstraintViolation` before anything is
+    published if any candidate breaks a rule.
+
+    Counts and the new mark are gathered with observed metrics while the
+    delta and the target are written, so they cost no extra pass.
     """
     spark = docs.sparkSession
     head = table.head()
     mark = head.high_water_mark if head else None
 
-    delta = checked(newer_than(docs, mark, spec.cursor, lookback), spec)
-    version, path = table.begin()
+    version, path = table.begin(head)
     staged_path = f"{path}/_staged"
-    delta.write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-
-    counts = staged.agg(
+    seen = Observation("delta")
+    delta = checked(newer_than(docs, mark, spec.cursor, lookback), spec)
+    ok = F.size("_reasons") == 0
+    delta.observe(
+        seen,
         F.count(F.lit(1)).alias("n"),
-        F.count_if(F.size("_reasons") == 0).alias("ok"),
-        F.max(F.when(F.size("_reasons") == 0, F.col(spec.cursor))).alias("mark"),
-    ).first()
+        F.count_if(ok).alias("ok"),
+        F.max(F.when(ok, F.col(spec.cursor))).alias("mark"),
+    ).write.parquet(staged_path)
+    counts = seen.get
     n_rows, n_ok = counts["n"], counts["ok"]
     n_bad = n_rows - n_ok
     if strict and n_bad:
         raise ConstraintViolation(f"{spec.collection}: {n_bad} rows break table constraints")
 
-    previous_rejects = table.read("rejects", REJECT_SCHEMA)
+    staged = spark.read.parquet(staged_path)
+    previous_rejects = table.read("rejects", REJECT_SCHEMA, at=head)
     new_rejects = rejected(staged, spec)
     if n_ok == 0:
-        unseen = new_rejects.join(previous_rejects, REJECT_KEYS, "left_anti").limit(1).count()
-        if unseen == 0:
+        unseen = n_bad and new_rejects.join(previous_rejects, REJECT_KEYS, "left_anti").limit(1).count()
+        if not unseen:
             return SyncResult(spec.target, head.version if head else None, mark, n_rows, 0, n_bad, False)
 
-    previous = table.read("target", spec.target_ddl)
-    best = newest(accepted(staged), spec)
-    if lookback is None:
-        merged = upsert(previous, best.select(*spec.target_columns), [spec.key], delta_rows=n_ok)
+    kept: dict[str, str] = {}
+    new_mark = max([m for m in (mark, counts["mark"]) if m is not None], default=None)
+    if n_ok or head is None:
+        previous = table.read("target", spec.target_ddl, at=head)
+        best = newest(accepted(staged), spec).select(*spec.target_columns)
+        if lookback is None:
+            merged = upsert(previous, best, [spec.key], delta_rows=n_ok)
+        else:
+            merged = merge_newest(previous, best, [spec.key], [F.desc(spec.cursor), F.desc("_from_delta")])
+        written = Observation("target")
+        merged.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(f"{path}/target")
+        row_count = written.get["rows"]
     else:
-        merged = merge_newest(
-            previous,
-            best.select(*spec.target_columns),
-            [spec.key],
-            [F.desc(spec.cursor), F.desc("_from_delta")],
-        )
-    merged.write.parquet(f"{path}/target")
-
-    rejects = previous_rejects.join(new_rejects.select(*REJECT_KEYS), REJECT_KEYS, "left_anti")
-    rejects.unionByName(new_rejects).write.parquet(f"{path}/rejects")
+        kept["target"] = head.part_path("target")
+        row_count = head.row_count
+
+    if n_bad:
+        rejects = previous_rejects.join(new_rejects.select(*REJECT_KEYS), REJECT_KEYS, "left_anti")
+        rejects.unionByName(new_rejects).write.parquet(f"{path}/rejects")
+    elif head is not None:
+        kept["rejects"] = head.part_path("rejects")
+    else:
+        new_rejects.write.parquet(f"{path}/rejects")
 
-    new_mark = max([m for m in (mark, counts["mark"]) if m is not None], default=None)
-    row_count = spark.read.parquet(f"{path}/target").count()
-    table.commit(version, path, new_mark, row_count)
+    table.commit(version, path, new_mark, row_count, parts=kept)
     return SyncResult(spec.target, version, new_mark, n_rows, n_ok, n_bad, True)
 
 

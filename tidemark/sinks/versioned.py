@@ -5,25 +5,28 @@ catalog updates are not atomic.  A versioned table therefore writes every
 change to a fresh folder and only then appends one row to its commit log.
 Readers take the newest logged version, so they see the old or the new
 state, never a partial one, and a job stopped before its log row leaves
-the table as it was.  One writer per table is assumed.
+the table as it was.  A version may keep parts of the previous one (its
+log row points at their folders), so an unchanged part is never copied.
+One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.functions.timestamps import ntz_literal
 from tidemark.sinks.paths import path_exists
 
 LOG_SCHEMA = (
-    "version long, path string, high_water_mark timestamp_ntz, row_count long, "
-    "batch_id long, committed_at timestamp"
+    "version long, path string, parts map<string,string>, high_water_mark timestamp_ntz, "
+    "row_count long, batch_id long, committed_at timestamp"
 )
 
 
@@ -31,9 +34,13 @@ LOG_SCHEMA = (
 class Version:
     version: int
     path: str
-    high_water_mark: dt.datetime | None
-    row_count: int | None
-    batch_id: int | None
+    high_water_mark: dt.datetime | None = None
+    row_count: int | None = None
+    batch_id: int | None = None
+    parts: dict[str, str] = field(default_factory=dict)
+
+    def part_path(self, part: str) -> str:
+        return self.parts.get(part) or f"{self.path}/{part}"
 
 
 class VersionedTable:
@@ -50,25 +57,27 @@ class VersionedTable:
             return None
         try:
             log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-            row = log.orderBy(F.desc("version")).limit(1).collect()
+            rows = log.orderBy(F.desc("version")).limit(1).collect()
         except AnalysisException:
             return None
-        if not row:
+        if not rows:
             return None
-        r = row[0]
-        return Version(r.version, r.path, r.high_water_mark, r.row_count, r.batch_id)
+        r = rows[0]
+        return Version(r.version, r.path, r.high_water_mark, r.row_count, r.batch_id, dict(r.parts or {}))
 
-    def read(self, part: str, schema: StructType | str) -> DataFrame:
-        """Part ``part`` of the newest version; an empty frame before any."""
-        head = self.head()
+    def read(self, part: str, schema: StructType | str, at: Version | None = None) -> DataFrame:
+        """Part ``part`` of version ``at`` (default: the newest); an empty
+        frame when the table has no version yet."""
+        head = at if at is not None else self.head()
         if head is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{head.path}/{part}")
+        return self.spark.read.schema(schema).parquet(head.part_path(part))
 
-    def begin(self) -> tuple[int, str]:
-        """Number and folder of the next version.  The folder name is unique,
-        so a rerun after a stop never writes into a half-written folder."""
-        head = self.head()
+    def begin(self, head: Version | None = None) -> tuple[int, str]:
+        """Number and folder of the version after ``head`` (default: the
+        newest).  The folder name is unique, so a rerun after a stop never
+        writes into a half-written folder."""
+        head = head if head is not None else self.head()
         version = 1 if head is None else head.version + 1
         return version, f"{self.root}/v{version:010d}-{uuid.uuid4().hex[:8]}"
 
@@ -79,13 +88,25 @@ class VersionedTable:
         high_water_mark: dt.datetime | None = None,
         row_count: int | None = None,
         batch_id: int | None = None,
+        parts: dict[str, str] | None = None,
     ) -> Version:
-        """Publish ``path`` as ``version`` by appending its log row."""
-        row = (version, path, high_water_mark, row_count, batch_id, dt.datetime.now(dt.timezone.utc))
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.log_path
+        """Publish ``path`` as ``version`` by appending its log row.  ``parts``
+        maps part names to folders kept from earlier versions."""
+        parts = dict(parts or {})
+        entries = [F.lit(x) for kv in parts.items() for x in kv]
+        row = self.spark.range(1).select(
+            F.lit(version).cast("long").alias("version"),
+            F.lit(path).alias("path"),
+            (F.create_map(*entries) if entries else F.create_map().cast("map<string,string>")).alias("parts"),
+            (ntz_literal(high_water_mark) if high_water_mark else F.lit(None).cast("timestamp_ntz")).alias(
+                "high_water_mark"
+            ),
+            F.lit(row_count).cast("long").alias("row_count"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            F.current_timestamp().alias("committed_at"),
         )
-        return Version(version, path, high_water_mark, row_count, batch_id)
+        row.coalesce(1).write.mode("append").parquet(self.log_path)
+        return Version(version, path, high_water_mark, row_count, batch_id, parts)
 
     def history(self) -> DataFrame:
         """All committed versions, oldest first."""

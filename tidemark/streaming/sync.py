@@ -28,18 +28,18 @@ def merge_batch(batch: DataFrame, batch_id: int, spec: TableSpec, table: Version
     head = table.head()
     if head is not None and head.batch_id is not None and head.batch_id >= batch_id:
         return
-    version, path = table.begin()
+    version, path = table.begin(head)
     staged_path = f"{path}/_staged"
     rep.checked(batch, spec).write.parquet(staged_path)
     staged = batch.sparkSession.read.parquet(staged_path)
 
     best = rep.newest(rep.accepted(staged), spec).select(*spec.target_columns, "_id")
-    previous = table.read("target", _target_with_id(spec))
+    previous = table.read("target", _target_with_id(spec), at=head)
     merged = merge_newest(previous, best, [spec.key], [F.desc(spec.cursor), F.desc("_id")])
     merged.write.parquet(f"{path}/target")
 
     new_rejects = rep.rejected(staged, spec)
-    old_rejects = table.read("rejects", rep.REJECT_SCHEMA)
+    old_rejects = table.read("rejects", rep.REJECT_SCHEMA, at=head)
     kept = old_rejects.join(new_rejects.select(*rep.REJECT_KEYS), rep.REJECT_KEYS, "left_anti")
     kept.unionByName(new_rejects).write.parquet(f"{path}/rejects")
     table.commit(version, path, batch_id=batch_id)

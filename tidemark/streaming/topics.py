@@ -71,9 +71,9 @@ def _publish_batches(table: VersionedTable, keys: list[str], null_safe: bool):
         head = table.head()
         if head is not None and head.batch_id is not None and head.batch_id >= batch_id:
             return
-        previous = table.read("result", batch.schema) if head else batch.limit(0)
+        previous = table.read("result", batch.schema, at=head) if head else batch.limit(0)
         merged = upsert(previous, batch, keys, null_safe=null_safe)
-        version, path = table.begin()
+        version, path = table.begin(head)
         merged.write.parquet(f"{path}/result")
         table.commit(version, path, batch_id=batch_id)
 
