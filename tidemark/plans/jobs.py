@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import arrival_seconds, epoch_seconds
 from tidemark.operators.marks import EMPTY_MARK
-from tidemark.plans import marts, reports
+from tidemark.plans import generate, marts, reports
 from tidemark.plans import replication as rep
 from tidemark.plans import specs
 from tidemark.session import table_path, work_dir
@@ -363,3 +363,30 @@ def product_recommendation_counts(spark: SparkSession, source_dir: str) -> DataF
 
 def recommendation_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.recommendation_freshness(synced(spark, source_dir, specs.USER_RECOMMENDATIONS))
+
+
+# -- sample data ----------------------------------------------------------------
+
+
+def generate_sample_documents(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """Generate as many sample documents per collection as ``source_dir``
+    holds, stamped at its newest document time, append them to collection
+    folders, and report per collection how many were generated, how many
+    distinct keys they have, and how a first sync takes them (all valid)."""
+    docs = {s.collection: read_source(spark, source_dir, s) for s in specs.ALL_SPECS}
+    sizes = {name: df.count() for name, df in docs.items()}
+    as_of = docs["user_session_docs"].agg(F.max("last_modified")).first()[0]
+    folder = work_dir(spark, "sample_documents")
+    paths = generate.generate_all(spark, sizes, folder, seed=seed, as_of=as_of)
+    parts = []
+    for spec in specs.ALL_SPECS:
+        made = rep.read_collection(spark, paths[spec.collection], spec)
+        synced_rows = rep.first_sync_rows(made, spec).agg(F.count(F.lit(1))).scalar()
+        parts.append(
+            made.agg(
+                F.lit(spec.collection).alias("collection"),
+                F.count(F.lit(1)).alias("documents"),
+                F.count_distinct(spec.key).alias("keys"),
+            ).select("collection", "documents", "keys", synced_rows.alias("synced_rows"))
+        )
+    return reduce(DataFrame.unionByName, parts)
