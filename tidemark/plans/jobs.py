@@ -15,12 +15,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.timestamps import arrival_seconds, epoch_seconds
+from tidemark.functions.timestamps import arrival_seconds, epoch_seconds, ntz_literal
 from tidemark.operators.marks import EMPTY_MARK
 from tidemark.plans import generate, marts, reports
 from tidemark.plans import replication as rep
 from tidemark.plans import specs
 from tidemark.session import table_path, work_dir
+from tidemark.sinks import jdbc
 from tidemark.sinks.versioned import VersionedTable
 
 
@@ -136,6 +137,51 @@ def high_water_marks(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def reject_reasons_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per collection and broken rule: how many document versions a first
+    sync rejects for it, and how many distinct documents those are.  A
+    version breaking several rules counts under each."""
+    found = reduce(
+        DataFrame.unionByName,
+        [rep.first_sync_rejects(read_source(spark, source_dir, s), s) for s in specs.ALL_SPECS],
+    )
+    per_reason = found.select("collection", "_id", F.explode("reasons").alias("reason"))
+    return per_reason.groupBy("collection", "reason").agg(
+        F.count(F.lit(1)).alias("versions"), F.count_distinct("_id").alias("documents")
+    )
+
+
+def arrival_lag_by_collection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per collection: how long documents took to arrive after their
+    ``last_modified`` (the store id encodes the arrival second).  Documents
+    that arrive late are the ones a strict mark can miss; the lag profile
+    sizes the lookback.  Percentiles are approximate (rank error 1/1000)."""
+    parts = []
+    for spec in specs.ALL_SPECS:
+        docs = read_source(spark, source_dir, spec).where(F.col(spec.cursor).isNotNull())
+        modified = F.timestamp_diff("SECOND", ntz_literal("1970-01-01 00:00:00"), F.col(spec.cursor))
+        lag = (arrival_seconds(F.col("_id")) - modified).alias("lag")
+        lags = docs.select(lag)
+        parts.append(
+            lags.agg(
+                F.lit(spec.collection).alias("collection"),
+                F.count(F.lit(1)).alias("documents"),
+                F.count_if(F.col("lag") > 86_400).alias("late_over_a_day"),
+                F.percentile_approx("lag", [0.5, 0.95, 0.99], 1000).alias("p"),
+                F.max("lag").alias("max_lag_seconds"),
+            ).select(
+                "collection",
+                "documents",
+                "late_over_a_day",
+                F.col("p")[0].alias("p50_lag_seconds"),
+                F.col("p")[1].alias("p95_lag_seconds"),
+                F.col("p")[2].alias("p99_lag_seconds"),
+                "max_lag_seconds",
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 # -- incremental runs ----------------------------------------------------
 
 
@@ -390,3 +436,17 @@ def generate_sample_documents(spark: SparkSession, source_dir: str, seed: int =
             ).select("collection", "documents", "keys", synced_rows.alias("synced_rows"))
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def load_targets_over_jdbc(
+    spark: SparkSession, source_dir: str, url: str, properties: dict[str, str] | None = None
+) -> DataFrame:
+    """Sync all seven collections, then load each target into the database
+    at ``url`` in statement batches (2,000 rows for sessions, 1,000 for the
+    rest), merging on the key.  Returns the rows loaded per table."""
+    rows = []
+    for spec in specs.ALL_SPECS:
+        target = synced(spark, source_dir, spec)
+        jdbc.load_over_jdbc(target, url, spec.target, [spec.key], spec.jdbc_batch_size, properties)
+        rows.append(target.agg(F.lit(spec.target).alias("table_name"), F.count(F.lit(1)).alias("rows")))
+    return reduce(DataFrame.unionByName, rows)

@@ -33,6 +33,8 @@ class TableSpec:
     rules: tuple[q.Rule, ...]
     target_ddl: str
     cursor: str = "last_modified"
+    #: Rows per statement batch when the table is loaded over JDBC.
+    jdbc_batch_size: int = 1000
 
     @property
     def target_columns(self) -> list[str]:
@@ -74,6 +76,7 @@ USER_SESSIONS = TableSpec(
         "session_id string, user_id string, start_time timestamp_ntz, end_time timestamp_ntz, "
         "pages_visited string, device string, actions string, last_modified timestamp_ntz"
     ),
+    jdbc_batch_size=2000,
 )
 
 
