@@ -10,6 +10,7 @@ they published.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor, wait
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -297,36 +298,58 @@ def _published_marts(table: VersionedTable) -> DataFrame:
     )
 
 
+def sync_all(
+    spark: SparkSession,
+    documents: dict[str, DataFrame],
+    tables: dict[str, VersionedTable],
+    max_parallel: int = len(specs.ALL_SPECS),
+) -> list[rep.SyncResult]:
+    """Run the syncs of several collections at once.
+
+    The syncs are independent, so their Spark jobs are submitted from
+    separate driver threads and share the cluster; small deltas no longer
+    leave most cores idle while the collections wait their turn.  Raises the
+    first failure after every sync has finished.
+    """
+    todo = [s for s in specs.ALL_SPECS if s.collection in documents]
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        futures = [pool.submit(rep.sync_collection, documents[s.collection], s, tables[s.target]) for s in todo]
+        wait(futures)
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return [f.result() for f in futures]
+
+
 def replicate_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sync all seven collections, then refresh both marts only if every
-    sync succeeded.  Returns one row per published table."""
+    sync succeeded.  Returns one row per target with the sync's counts and
+    the published row count."""
     root = work_dir(spark, "replicate_all")
     tables = {s.target: VersionedTable(spark, f"{root}/{s.target}") for s in specs.ALL_SPECS}
-    results = [
-        rep.sync_collection(read_source(spark, source_dir, s), s, tables[s.target]) for s in specs.ALL_SPECS
-    ]
+    documents = {s.collection: read_source(spark, source_dir, s) for s in specs.ALL_SPECS}
+    results = sync_all(spark, documents, tables)
     mart_table = VersionedTable(spark, f"{root}/marts")
     marts.refresh_marts(
         rep.read_target(tables["user_sessions"], specs.USER_SESSIONS),
         rep.read_target(tables["support_tickets"], specs.SUPPORT_TICKETS),
         mart_table,
     )
-    rows = [(r.table, r.version, r.high_water_mark, r.candidates, r.accepted, r.rejected) for r in results]
-    summary = spark.createDataFrame(
-        rows,
-        "table_name string, version long, high_water_mark timestamp_ntz, candidates long, "
-        "accepted long, rejected long",
-    )
-    counts = reduce(
-        DataFrame.unionByName,
-        [
-            rep.read_target(tables[s.target], s).agg(
-                F.lit(s.target).alias("table_name"), F.count(F.lit(1)).alias("row_count")
-            )
-            for s in specs.ALL_SPECS
-        ],
-    )
-    return summary.join(counts, "table_name")
+    rows = [
+        F.struct(
+            F.lit(r.table).alias("table_name"),
+            F.lit(r.version).cast("long").alias("version"),
+            (ntz_literal(r.high_water_mark) if r.high_water_mark else F.lit(None).cast("timestamp_ntz")).alias(
+                "high_water_mark"
+            ),
+            F.lit(r.candidates).cast("long").alias("candidates"),
+            F.lit(r.accepted).cast("long").alias("accepted"),
+            F.lit(r.rejected).cast("long").alias("rejected"),
+            F.lit(tables[r.table].head().row_count).cast("long").alias("row_count"),
+        )
+        for r in results
+    ]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 # -- reports ------------------------------------------------------------------

@@ -50,9 +50,15 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
+        self._last_commit: Version | None = None
 
     def head(self) -> Version | None:
-        """The newest committed version, or None before the first commit."""
+        """The newest committed version, or None before the first commit.
+
+        After this object has committed, that version is the head (one
+        writer per table), so the log is not read again."""
+        if self._last_commit is not None:
+            return self._last_commit
         if not path_exists(self.spark, self.log_path):
             return None
         try:
@@ -106,7 +112,8 @@ class VersionedTable:
             F.current_timestamp().alias("committed_at"),
         )
         row.coalesce(1).write.mode("append").parquet(self.log_path)
-        return Version(version, path, high_water_mark, row_count, batch_id, parts)
+        self._last_commit = Version(version, path, high_water_mark, row_count, batch_id, parts)
+        return self._last_commit
 
     def history(self) -> DataFrame:
         """All committed versions, oldest first."""
