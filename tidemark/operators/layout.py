@@ -19,3 +19,10 @@ def spread(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, key)
+
+
+def preview(df: DataFrame, n: int = 20, order: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, for a look at a table or result.  Without
+    ``order`` the rows are whichever come first (no sort, no shuffle); give
+    ``order`` when the preview must be stable, e.g. to compare it."""
+    return (df.orderBy(*order) if order else df).limit(n)
