@@ -25,3 +25,14 @@ def test_dialect_and_batch_sizes():
     assert dialect_of("jdbc:derby:memory:x") == "standard"
     sizes = {s.target: s.jdbc_batch_size for s in specs.ALL_SPECS}
     assert sizes["user_sessions"] == 2000 and set(sizes.values()) == {1000, 2000}
+
+
+def test_catalog_merge_statement():
+    from tidemark.sinks.merge import merge_into_sql
+
+    sql = merge_into_sql("db.user_sessions", "v", ["session_id"], ["session_id", "device"])
+    assert sql == (
+        "MERGE INTO db.user_sessions t USING v s ON t.`session_id` = s.`session_id` "
+        "WHEN MATCHED THEN UPDATE SET t.`device` = s.`device` "
+        "WHEN NOT MATCHED THEN INSERT (`session_id`, `device`) VALUES (s.`session_id`, s.`device`)"
+    )
