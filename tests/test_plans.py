@@ -28,7 +28,8 @@ def test_mark_is_pushed_into_the_scan(spark, sf001):
 
 
 def test_newest_version_is_a_partial_top_one_before_the_shuffle(spark, sf001):
-    text = plan_text(jobs.synced(spark, sf001, specs.USER_SESSIONS), mode="simple")
+    docs = jobs.read_source(spark, sf001, specs.USER_SESSIONS)
+    text = plan_text(rep.first_sync_rows(docs, specs.USER_SESSIONS), mode="simple")
     exchange = text.index("Exchange hashpartitioning(session_id")
     assert text.count("Exchange hashpartitioning(session_id") == 1
     assert text.index("Final") < exchange < text.index("Partial")

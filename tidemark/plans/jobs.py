@@ -23,7 +23,7 @@ from tidemark.plans import replication as rep
 from tidemark.plans import specs
 from tidemark.session import table_path, work_dir
 from tidemark.sinks import jdbc
-from tidemark.sinks.versioned import VersionedTable
+from tidemark.sinks.versioned import VersionedTable, write_part
 
 
 def read_source(spark: SparkSession, source_dir: str, spec: specs.TableSpec) -> DataFrame:
@@ -94,16 +94,25 @@ def quarantine_bad_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     previous = table.read("rejects", rep.REJECT_SCHEMA)
     merged = previous.join(found.select(*rep.REJECT_KEYS), rep.REJECT_KEYS, "left_anti").unionByName(found)
     version, path = table.begin()
-    merged.write.parquet(f"{path}/rejects")
+    write_part(merged, f"{path}/rejects")
     table.commit(version, path)
     return rep.read_rejects(table)
 
 
 def moderation_constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every (review document, broken table constraint) pair.  A strict load
-    of the same documents fails and leaves its target unchanged."""
-    docs = read_source(spark, source_dir, specs.MODERATION_QUEUE)
-    return rep.constraint_violations(docs, specs.MODERATION_QUEUE)
+    """Every (review document, broken table constraint) pair, after a strict
+    load of the same documents: the load fails before publishing when any
+    violation exists, and the target keeps its previous state."""
+    spec = specs.MODERATION_QUEUE
+    docs = read_source(spark, source_dir, spec)
+    table = VersionedTable(spark, work_dir(spark, "strict_moderation"))
+    before = table.head()
+    try:
+        rep.sync_collection(docs, spec, table, strict=True)
+    except rep.ConstraintViolation:
+        if table.head() != before:
+            raise RuntimeError("a failed strict load changed its target")
+    return rep.constraint_violations(docs, spec)
 
 
 def collection_counts(spark: SparkSession, source_dir: str) -> DataFrame:

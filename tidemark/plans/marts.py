@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import duration_micros, mean_seconds
-from tidemark.sinks.versioned import Version, VersionedTable
+from tidemark.sinks.versioned import Version, VersionedTable, write_part
 
 USER_ACTIVITY_SCHEMA = (
     "user_id string, total_sessions bigint, avg_session_duration double, total_pages_viewed bigint"
@@ -53,8 +53,8 @@ def refresh_marts(
     """Recompute both marts in full and publish them as one version, so a
     reader never sees one mart refreshed and the other stale."""
     version, path = marts.begin()
-    user_activity(user_sessions).write.parquet(f"{path}/user_activity")
-    support_efficiency(support_tickets).write.parquet(f"{path}/support_efficiency")
+    write_part(user_activity(user_sessions), f"{path}/user_activity")
+    write_part(support_efficiency(support_tickets), f"{path}/support_efficiency")
     return marts.commit(version, path)
 
 

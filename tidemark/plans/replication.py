@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import latest_per_key, merge_newest, newer_than, reasons, upsert, violations
 from tidemark.operators.layout import spread
 from tidemark.plans.specs import TableSpec
-from tidemark.sinks.versioned import VersionedTable
+from tidemark.sinks.versioned import VersionedTable, write_part
 from tidemark.sources.documents import read_documents
 
 REJECT_SCHEMA = "collection string, _id string, last_modified timestamp_ntz, reasons array<string>"
@@ -129,12 +129,13 @@ def sync_collection(
     seen = Observation("delta")
     delta = checked(newer_than(docs, mark, spec.cursor, lookback), spec)
     ok = F.size("_reasons") == 0
-    delta.observe(
+    observed = delta.observe(
         seen,
         F.count(F.lit(1)).alias("n"),
         F.count_if(ok).alias("ok"),
         F.max(F.when(ok, F.col(spec.cursor))).alias("mark"),
-    ).write.parquet(staged_path)
+    )
+    write_part(observed, staged_path)
     counts = seen.get
     n_rows, n_ok = counts["n"], counts["ok"]
     n_bad = n_rows - n_ok
@@ -159,7 +160,7 @@ def sync_collection(
         else:
             merged = merge_newest(previous, best, [spec.key], [F.desc(spec.cursor), F.desc("_from_delta")])
         written = Observation("target")
-        merged.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(f"{path}/target")
+        write_part(merged.observe(written, F.count(F.lit(1)).alias("rows")), f"{path}/target")
         row_count = written.get["rows"]
     else:
         kept["target"] = head.part_path("target")
@@ -167,11 +168,11 @@ def sync_collection(
 
     if n_bad:
         rejects = previous_rejects.join(new_rejects.select(*REJECT_KEYS), REJECT_KEYS, "left_anti")
-        rejects.unionByName(new_rejects).write.parquet(f"{path}/rejects")
+        write_part(rejects.unionByName(new_rejects), f"{path}/rejects")
     elif head is not None:
         kept["rejects"] = head.part_path("rejects")
     else:
-        new_rejects.write.parquet(f"{path}/rejects")
+        write_part(new_rejects, f"{path}/rejects")
 
     table.commit(version, path, new_mark, row_count, parts=kept)
     return SyncResult(spec.target, version, new_mark, n_rows, n_ok, n_bad, True)

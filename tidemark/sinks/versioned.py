@@ -43,6 +43,17 @@ class Version:
         return self.parts.get(part) or f"{self.path}/{part}"
 
 
+#: Version folders become visible only through the commit log, so their
+#: files need not be published by Hadoop's job-commit rename; committing
+#: each task's files in place (algorithm 2) saves a pass of renames.
+PART_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
+
+def write_part(df: DataFrame, path: str) -> None:
+    """Write one part of an uncommitted version as Parquet."""
+    df.write.options(**PART_WRITE_OPTIONS).parquet(path)
+
+
 class VersionedTable:
     """A table under ``root`` made of version folders and a commit log."""
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import merge_newest
 from tidemark.plans import replication as rep
 from tidemark.plans.specs import TableSpec
-from tidemark.sinks.versioned import VersionedTable
+from tidemark.sinks.versioned import VersionedTable, write_part
 
 
 def _target_with_id(spec: TableSpec) -> str:
@@ -30,18 +30,18 @@ def merge_batch(batch: DataFrame, batch_id: int, spec: TableSpec, table: Version
         return
     version, path = table.begin(head)
     staged_path = f"{path}/_staged"
-    rep.checked(batch, spec).write.parquet(staged_path)
+    write_part(rep.checked(batch, spec), staged_path)
     staged = batch.sparkSession.read.parquet(staged_path)
 
     best = rep.newest(rep.accepted(staged), spec).select(*spec.target_columns, "_id")
     previous = table.read("target", _target_with_id(spec), at=head)
     merged = merge_newest(previous, best, [spec.key], [F.desc(spec.cursor), F.desc("_id")])
-    merged.write.parquet(f"{path}/target")
+    write_part(merged, f"{path}/target")
 
     new_rejects = rep.rejected(staged, spec)
     old_rejects = table.read("rejects", rep.REJECT_SCHEMA, at=head)
     kept = old_rejects.join(new_rejects.select(*rep.REJECT_KEYS), rep.REJECT_KEYS, "left_anti")
-    kept.unionByName(new_rejects).write.parquet(f"{path}/rejects")
+    write_part(kept.unionByName(new_rejects), f"{path}/rejects")
     table.commit(version, path, batch_id=batch_id)
 
 

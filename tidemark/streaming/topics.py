@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.merge import upsert
-from tidemark.sinks.versioned import VersionedTable
+from tidemark.sinks.versioned import VersionedTable, write_part
 from tidemark.sources.topics import Topic, read_stream
 
 
@@ -74,7 +74,7 @@ def _publish_batches(table: VersionedTable, keys: list[str], null_safe: bool):
         previous = table.read("result", batch.schema, at=head) if head else batch.limit(0)
         merged = upsert(previous, batch, keys, null_safe=null_safe)
         version, path = table.begin(head)
-        merged.write.parquet(f"{path}/result")
+        write_part(merged, f"{path}/result")
         table.commit(version, path, batch_id=batch_id)
 
     return apply
