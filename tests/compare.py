@@ -97,7 +97,7 @@ def rows_of_duck(con, sql, cols):
 def assert_same(df, con, sql):
     cols, got = rows_of_spark(df)
     want = rows_of_duck(con, sql, cols)
-    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs oracle {len(want)}"
+    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs duckdb {len(want)}"
     for a, b in zip(got, want):
         same = len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
-        assert same, f"first difference:\n spark  {a}\n oracle {b}"
+        assert same, f"first difference:\n spark  {a}\n duckdb {b}"

@@ -5,7 +5,7 @@ import pytest
 
 from compare import assert_same, duck
 from tidemark.plans import characters, jobs, messaging
-from tidemark.plans import oracle_sql as sql
+from tidemark.plans import duckdb_sql as sql
 
 CASES = {
     "sync_user_sessions": (jobs.sync_user_sessions, sql.SYNC_USER_SESSIONS_SQL),

@@ -1,10 +1,11 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result is exactly defined.
+"""The exactly-defined jobs restated as DuckDB SQL.
 
 Each constant is a self-contained query over the collection exports
-registered as views under their table names.  The test suite runs them in
-DuckDB and compares the results with the Spark jobs, so every rule of the
-sync (ID canonical form, rejects, newest valid version per key) is checked
-by an independent implementation.
+registered as views under their table names, named for what it computes.
+The test suite runs them in DuckDB and compares the results with the Spark
+jobs, so every rule of the sync (ID canonical form, rejects, newest valid
+version per key, month-end replays) is checked by an independent
+implementation in another engine.
 """
 
 from __future__ import annotations

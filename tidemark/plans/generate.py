@@ -11,6 +11,7 @@ its month, for the fields that are "this month").
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -211,11 +212,17 @@ def generate_all(
     spark: SparkSession, sizes: dict[str, int], folder: str, seed: int = 42, as_of: dt.datetime | None = None
 ) -> dict[str, str]:
     """Generate each collection in ``sizes`` and append it under
-    ``folder/<collection>``; returns the paths written."""
-    paths = {}
-    for collection, n in sizes.items():
-        path = f"{folder}/{collection}"
-        kwargs = {"as_of": as_of} if as_of else {}
-        generate(spark, collection, n, seed, **kwargs).write.mode("append").parquet(path)
-        paths[collection] = path
+    ``folder/<collection>``; returns the paths written.  The collections are
+    independent, so their jobs are submitted together from driver threads."""
+    paths = {c: f"{folder}/{c}" for c in sizes}
+    kwargs = {"as_of": as_of} if as_of else {}
+
+    def write(collection: str) -> None:
+        generate(spark, collection, sizes[collection], seed, **kwargs).write.mode("append").parquet(
+            paths[collection]
+        )
+
+    with ThreadPoolExecutor(max_workers=max(1, len(sizes))) as pool:
+        for done in [pool.submit(write, c) for c in sizes]:
+            done.result()
     return paths

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.plans import specs
 from tidemark.session import work_dir
 from tidemark.sinks.versioned import VersionedTable
-from tidemark.sources.documents import read_documents
 from tidemark.sources.topics import Topic
 from tidemark.streaming import sync as stream_sync
 from tidemark.streaming import topics as streams
@@ -73,7 +72,3 @@ def stream_sync_event_logs(spark: SparkSession, source_dir: str) -> DataFrame:
     return stream_sync.stream_sync(
         spark, documents, spec, VersionedTable(spark, f"{root}/table"), f"{root}/checkpoint"
     )
-
-
-def read_event_docs(spark: SparkSession, path: str) -> DataFrame:
-    return read_documents(spark, path, specs.EVENT_LOGS.source_schema)
