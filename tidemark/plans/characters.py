@@ -110,18 +110,22 @@ def export_snapshot(characters: DataFrame, folder: str) -> None:
 
 
 def read_characters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The character table with every column as text."""
     return spark.read.schema(character_schema({})).parquet(table_path(source_dir, "comic_characters"))
 
 
 def gender_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Characters per raw Gender value: the data behind the gender chart."""
     return distribution(read_characters(spark, source_dir), "Gender")
 
 
 def marital_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Characters per raw Marital value: the data behind the relationship chart."""
     return distribution(read_characters(spark, source_dir), "Marital")
 
 
 def universe_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Characters per raw Universe value: the data behind the universe chart."""
     return distribution(read_characters(spark, source_dir), "Universe")
 
 

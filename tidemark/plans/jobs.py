@@ -322,7 +322,9 @@ def sync_all(
     """
     todo = [s for s in specs.ALL_SPECS if s.collection in documents]
     with ThreadPoolExecutor(max_workers=max_parallel) as pool:
-        futures = [pool.submit(rep.sync_collection, documents[s.collection], s, tables[s.target]) for s in todo]
+        futures = [
+            pool.submit(rep.sync_collection, documents[s.collection], s, tables[s.target]) for s in todo
+        ]
         wait(futures)
     errors = [f.exception() for f in futures if f.exception() is not None]
     if errors:
@@ -330,6 +332,10 @@ def sync_all(
     return [f.result() for f in futures]
 
 
+def _mark_literal(mark: dt.datetime | None):
+    return ntz_literal(mark) if mark else F.lit(None).cast("timestamp_ntz")
+
+
 def replicate_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sync all seven collections, then refresh both marts only if every
     sync succeeded.  Returns one row per target with the sync's counts and
@@ -348,9 +354,7 @@ def replicate_all(spark: SparkSession, source_dir: str) -> DataFrame:
         F.struct(
             F.lit(r.table).alias("table_name"),
             F.lit(r.version).cast("long").alias("version"),
-            (ntz_literal(r.high_water_mark) if r.high_water_mark else F.lit(None).cast("timestamp_ntz")).alias(
-                "high_water_mark"
-            ),
+            _mark_literal(r.high_water_mark).alias("high_water_mark"),
             F.lit(r.candidates).cast("long").alias("candidates"),
             F.lit(r.accepted).cast("long").alias("accepted"),
             F.lit(r.rejected).cast("long").alias("rejected"),
@@ -365,74 +369,100 @@ def replicate_all(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def session_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of session start: exact session count and approximate quartiles and 95th
+    percentile of session length."""
     return reports.session_duration_quantiles(synced(spark, source_dir, specs.USER_SESSIONS))
 
 
 def daily_active_users_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day of session start: exact sessions and an approximate count of distinct users."""
     return reports.daily_active_users(synced(spark, source_dir, specs.USER_SESSIONS))
 
 
 def top_visited_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty most visited page paths over all sessions, repeats within a session
+    counted."""
     return reports.top_visited_pages(synced(spark, source_dir, specs.USER_SESSIONS))
 
 
 def action_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per session action word: every occurrence, and the number of sessions using it."""
     return reports.action_counts(synced(spark, source_dir, specs.USER_SESSIONS))
 
 
 def daily_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events per day and raw event type."""
     return reports.daily_event_counts(synced(spark, source_dir, specs.EVENT_LOGS))
 
 
 def events_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw country code: events and distinct client addresses."""
     return reports.events_by_location(synced(spark, source_dir, specs.EVENT_LOGS))
 
 
 def heavy_hitter_ips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Client addresses holding at least 1% of the events that have an address, with exact
+    counts."""
     return reports.heavy_hitter_ips(synced(spark, source_dir, specs.EVENT_LOGS))
 
 
 def price_change_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per recorded price change, position 1 first in stored (not date) order."""
     return reports.price_change_history(synced(spark, source_dir, specs.PRODUCT_PRICES))
 
 
 def price_stats_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per currency as stored: products, min, max and mean current price, and recorded
+    changes."""
     return reports.price_stats_by_currency(synced(spark, source_dir, specs.PRODUCT_PRICES))
 
 
 def ticket_volume_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets per ISO week of creation and raw issue type, with closed tickets and mean
+    messages."""
     return reports.ticket_volume_by_week(synced(spark, source_dir, specs.SUPPORT_TICKETS))
 
 
 def moderation_flag_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per moderation status and flag: every occurrence, and the reviews raising it."""
     return reports.moderation_flag_counts(synced(spark, source_dir, specs.MODERATION_QUEUE))
 
 
 def rating_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews per rating and moderation status, with how many carry a flag."""
     return reports.rating_distribution(synced(spark, source_dir, specs.MODERATION_QUEUE))
 
 
 def moderation_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pending reviews per product with the oldest submission, for the moderation team."""
     return reports.moderation_backlog(synced(spark, source_dir, specs.MODERATION_QUEUE))
 
 
 def product_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean rating and review count per product over approved reviews."""
     return reports.product_rating_summary(synced(spark, source_dir, specs.MODERATION_QUEUE))
 
 
 def search_category_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per filter category: searches, zero-result searches, mean results and inverted price
+    ranges."""
     return reports.search_category_stats(synced(spark, source_dir, specs.SEARCH_QUERIES))
 
 
 def top_search_queries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 100 most frequent search texts (trimmed, lower-cased) with their zero-result
+    searches."""
     return reports.top_search_queries(synced(spark, source_dir, specs.SEARCH_QUERIES))
 
 
 def searches_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user: searches, distinct query texts and the last search time."""
     return reports.searches_per_user(synced(spark, source_dir, specs.SEARCH_QUERIES))
 
 
 def product_recommendation_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users recommended each product string, with its current price and currency where
+    known."""
     return reports.product_recommendation_counts(
         synced(spark, source_dir, specs.USER_RECOMMENDATIONS),
         synced(spark, source_dir, specs.PRODUCT_PRICES),
@@ -440,6 +470,7 @@ def product_recommendation_counts(spark: SparkSession, source_dir: str) -> DataF
 
 
 def recommendation_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day of last update: users and mean recommendation list size."""
     return reports.recommendation_freshness(synced(spark, source_dir, specs.USER_RECOMMENDATIONS))
 
 
