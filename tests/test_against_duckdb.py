@@ -55,6 +55,7 @@ CASES = {
     "character_table_snapshot": (characters.character_table_snapshot, sql.CHARACTER_ROWS_SQL),
     "topic_distinct_messages": (messaging.topic_distinct_messages, sql.TOPIC_DISTINCT_MESSAGES_SQL),
     "stream_sync_event_logs": (messaging.stream_sync_event_logs, sql.SYNC_EVENT_LOGS_SQL),
+    "late_arrivals_missed": (jobs.late_arrivals_missed, sql.LATE_ARRIVALS_MISSED_SQL),
 }
 
 

@@ -380,3 +380,20 @@ SELECT value, count(*) AS copies,
     first("offset" ORDER BY "timestamp", "partition", "offset") AS first_offset
 FROM topic_messages WHERE value IS NOT NULL GROUP BY value
 """
+
+
+def _status(col: str) -> str:
+    return f"CASE WHEN {col} IS NULL THEN 'missing' WHEN {col} < newest THEN 'stale' ELSE 'current' END"
+
+
+LATE_ARRIVALS_MISSED_SQL = f"""
+WITH n AS (SELECT session_id, last_modified AS newest FROM ({synced_sql('user_sessions')})),
+s AS (SELECT session_id, last_modified AS strict FROM ({SESSIONS_AFTER_MONTHLY_SYNCS_SQL})),
+l AS (SELECT session_id, last_modified AS lookback FROM ({SYNC_WITH_LOOKBACK_SQL})),
+j AS (
+    SELECT n.session_id, newest, strict, {_status('strict')} AS strict_status,
+        lookback, {_status('lookback')} AS lookback_status
+    FROM n LEFT JOIN s ON s.session_id = n.session_id LEFT JOIN l ON l.session_id = n.session_id
+)
+SELECT * FROM j WHERE strict_status <> 'current' OR lookback_status <> 'current'
+"""

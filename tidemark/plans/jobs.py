@@ -271,6 +271,63 @@ class _StopBeforeCommit(VersionedTable):
         raise _Stopped("stopped before publishing")
 
 
+def sync_run_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per month-end run of the session replay, strict and with the
+    30-day lookback: when it ran, the mark it published, how many documents
+    it read, accepted and rejected, and the target's rows afterwards."""
+    rows = []
+    for mode, lookback in (("strict", None), ("lookback_30d", dt.timedelta(days=30))):
+        table = VersionedTable(spark, work_dir(spark, f"history_{mode}"))
+        docs = read_source(spark, source_dir, specs.USER_SESSIONS)
+        runs = monthly_run_times()
+        for run_at, r in zip(runs, replay_syncs(docs, specs.USER_SESSIONS, table, runs, lookback)):
+            rows.append(
+                F.struct(
+                    F.lit(mode).alias("mode"),
+                    ntz_literal(run_at).alias("run_at"),
+                    F.lit(r.version).cast("long").alias("version"),
+                    _mark_literal(r.high_water_mark).alias("high_water_mark"),
+                    F.lit(r.candidates).cast("long").alias("documents_read"),
+                    F.lit(r.accepted).cast("long").alias("accepted"),
+                    F.lit(r.rejected).cast("long").alias("rejected"),
+                    F.lit(r.published).alias("published"),
+                )
+            )
+    return spark.range(1).select(F.inline(F.array(*rows)))
+
+
+def late_arrivals_missed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions whose replicated row after the month-end replays is not the
+    newest valid version: per session key, the version a full sync holds,
+    what the strict replay and the 30-day-lookback replay hold, and a status
+    for each (current, stale or missing).  Only keys where either replay
+    falls short are listed.  One shuffle on the key joins the three."""
+    spec = specs.USER_SESSIONS
+    docs = read_source(spark, source_dir, spec)
+    newest = rep.first_sync_rows(docs, spec).select(spec.key, F.col(spec.cursor).alias("newest"))
+    held = []
+    for mode, lookback in (("strict", None), ("lookback", dt.timedelta(days=30))):
+        table = VersionedTable(spark, work_dir(spark, f"late_{mode}"))
+        replay_syncs(docs, spec, table, monthly_run_times(), lookback)
+        held.append(rep.read_target(table, spec).select(spec.key, F.col(spec.cursor).alias(mode)))
+    joined = newest.join(held[0], spec.key, "left").join(held[1], spec.key, "left")
+
+    def status(col: str):
+        return (
+            F.when(F.col(col).isNull(), "missing").when(F.col(col) < F.col("newest"), "stale").otherwise("current")
+        )
+
+    out = joined.select(
+        spec.key,
+        "newest",
+        "strict",
+        status("strict").alias("strict_status"),
+        "lookback",
+        status("lookback").alias("lookback_status"),
+    )
+    return out.where((F.col("strict_status") != "current") | (F.col("lookback_status") != "current"))
+
+
 # -- marts -----------------------------------------------------------------
 
 

@@ -125,7 +125,7 @@ def sync_collection(
     mark = head.high_water_mark if head else None
 
     version, path = table.begin(head)
-    staged_path = f"{path}/_staged"
+    staged_path = f"{path}/delta"
     seen = Observation("delta")
     delta = checked(newer_than(docs, mark, spec.cursor, lookback), spec)
     ok = F.size("_reasons") == 0

@@ -29,7 +29,7 @@ def merge_batch(batch: DataFrame, batch_id: int, spec: TableSpec, table: Version
     if head is not None and head.batch_id is not None and head.batch_id >= batch_id:
         return
     version, path = table.begin(head)
-    staged_path = f"{path}/_staged"
+    staged_path = f"{path}/delta"
     write_part(rep.checked(batch, spec), staged_path)
     staged = batch.sparkSession.read.parquet(staged_path)
 
