@@ -73,3 +73,17 @@ def test_validation_stays_in_whole_stage_codegen(spark, sf001):
 def test_hot_user_is_aggregated_partially(spark, sf001):
     text = plan_text(jobs.user_activity(spark, sf001))
     assert "partial_count" in text and "partial_sum" in text
+
+
+def test_newest_merge_never_windows_the_target(spark, sf001):
+    from tidemark.operators import merge_newest
+
+    target = spark.read.parquet(f"{sf001}/user_session_docs.parquet").select("session_id", "last_modified", "device")
+    delta = target.limit(10)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_text(merge_newest(target, delta, ["session_id"], "last_modified", delta_rows=10), mode="simple")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text and "LeftAnti" in text
+    assert "Window" not in text

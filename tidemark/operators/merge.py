@@ -1,8 +1,10 @@
 """Key-based merges of a delta into a target table.
 
-Both merges shuffle on the key only.  When the delta's key count has been
-measured and is under ``broadcast_rows``, its keys are broadcast so the
-target is streamed through a hash lookup instead of being shuffled.
+When the delta's key count has been measured and is under
+``broadcast_rows``, its keys are broadcast so the target is streamed
+through a hash lookup instead of being shuffled; otherwise the joins
+shuffle on the key.  Either way the target is only read and rewritten,
+never sorted or windowed as a whole.
 """
 
 from __future__ import annotations
@@ -10,11 +12,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.latest import latest_per_key
-
 #: Largest delta (in keys) whose key set is broadcast during a merge: about
 #: 40 bytes per UUID key, so the broadcast stays near 80 MB at most.
 BROADCAST_KEY_LIMIT = 2_000_000
@@ -49,14 +49,35 @@ def merge_newest(
     target: DataFrame,
     delta: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column],
+    cursor: str,
+    tie_break: str | None = None,
+    delta_rows: int | None = None,
+    broadcast_rows: int = BROADCAST_KEY_LIMIT,
 ) -> DataFrame:
-    """Keep, per key, the newest row over the target and the delta together.
+    """Keep, per key, the newer of the target row and the delta row.
 
-    Rows carry a ``_from_delta`` flag (1 for delta rows, 0 for target rows)
-    that ``order`` may use to break ties; it is dropped from the result.
+    ``delta`` holds one row per key.  A delta row replaces the target row
+    when its ``cursor`` is greater, or equal and (with ``tie_break``) its
+    ``tie_break`` column is greater; without ``tie_break`` the delta wins
+    ties.  Only the target rows whose keys are in the delta take part in the
+    comparison: the target is filtered against the delta's keys (broadcast
+    when the measured delta is small) and never shuffled as a whole.
     """
-    both = target.withColumn("_from_delta", F.lit(0)).unionByName(
-        delta.select(*target.columns).withColumn("_from_delta", F.lit(1))
+    delta_keys = delta.select(*[F.col(k).alias(f"_key_{k}") for k in keys])
+    if delta_rows is not None and delta_rows <= broadcast_rows:
+        delta_keys = F.broadcast(delta_keys)
+    on = reduce(lambda a, b: a & b, [target[k] == delta_keys[f"_key_{k}"] for k in keys])
+    current_cols = [F.col(cursor).alias("_t_cursor")]
+    if tie_break is not None:
+        current_cols.append(F.col(tie_break).alias("_t_tie"))
+    current = target.join(delta_keys, on, "left_semi").select(*keys, *current_cols)
+
+    d = delta.alias("d")
+    joined = d.join(current, list(keys), "left")
+    newer = F.col(f"d.{cursor}") > F.col("_t_cursor")
+    tied = F.col(f"d.{cursor}") == F.col("_t_cursor")
+    wins_tie = F.lit(True) if tie_break is None else F.col(f"d.{tie_break}") > F.col("_t_tie")
+    winners = joined.where(F.col("_t_cursor").isNull() | newer | (tied & wins_tie)).select(
+        *[F.col(f"d.{c}").alias(c) for c in delta.columns]
     )
-    return latest_per_key(both, keys, order).drop("_from_delta")
+    return upsert(target, winners, keys, delta_rows=delta_rows, broadcast_rows=broadcast_rows)

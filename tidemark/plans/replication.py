@@ -158,7 +158,7 @@ def sync_collection(
         if lookback is None:
             merged = upsert(previous, best, [spec.key], delta_rows=n_ok)
         else:
-            merged = merge_newest(previous, best, [spec.key], [F.desc(spec.cursor), F.desc("_from_delta")])
+            merged = merge_newest(previous, best, [spec.key], spec.cursor, delta_rows=n_ok)
         written = Observation("target")
         write_part(merged.observe(written, F.count(F.lit(1)).alias("rows")), f"{path}/target")
         row_count = written.get["rows"]

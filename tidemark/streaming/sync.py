@@ -10,7 +10,7 @@ rather than applied twice, and progress is kept in the stream checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import merge_newest
@@ -30,12 +30,13 @@ def merge_batch(batch: DataFrame, batch_id: int, spec: TableSpec, table: Version
         return
     version, path = table.begin(head)
     staged_path = f"{path}/delta"
-    write_part(rep.checked(batch, spec), staged_path)
+    seen = Observation("batch")
+    write_part(rep.checked(batch, spec).observe(seen, F.count_if(F.size("_reasons") == 0).alias("ok")), staged_path)
     staged = batch.sparkSession.read.parquet(staged_path)
 
     best = rep.newest(rep.accepted(staged), spec).select(*spec.target_columns, "_id")
     previous = table.read("target", _target_with_id(spec), at=head)
-    merged = merge_newest(previous, best, [spec.key], [F.desc(spec.cursor), F.desc("_id")])
+    merged = merge_newest(previous, best, [spec.key], spec.cursor, tie_break="_id", delta_rows=seen.get["ok"])
     write_part(merged, f"{path}/target")
 
     new_rejects = rep.rejected(staged, spec)
