@@ -126,7 +126,7 @@ def sync_collection(
 
     version, path = table.begin(head)
     staged_path = f"{path}/delta"
-    seen = Observation("delta")
+    seen = Observation()
     delta = checked(newer_than(docs, mark, spec.cursor, lookback), spec)
     ok = F.size("_reasons") == 0
     observed = delta.observe(
@@ -159,7 +159,7 @@ def sync_collection(
             merged = upsert(previous, best, [spec.key], delta_rows=n_ok)
         else:
             merged = merge_newest(previous, best, [spec.key], spec.cursor, delta_rows=n_ok)
-        written = Observation("target")
+        written = Observation()
         write_part(merged.observe(written, F.count(F.lit(1)).alias("rows")), f"{path}/target")
         row_count = written.get["rows"]
     else:

@@ -30,7 +30,7 @@ def merge_batch(batch: DataFrame, batch_id: int, spec: TableSpec, table: Version
         return
     version, path = table.begin(head)
     staged_path = f"{path}/delta"
-    seen = Observation("batch")
+    seen = Observation()
     write_part(rep.checked(batch, spec).observe(seen, F.count_if(F.size("_reasons") == 0).alias("ok")), staged_path)
     staged = batch.sparkSession.read.parquet(staged_path)
 
