@@ -163,7 +163,8 @@ def reject_reasons_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrival_lag_by_collection(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per collection: how long documents took to arrive after their
-    ``last_modified`` (the store id encodes the arrival second).  Documents
+    ``last_modified``, in whole seconds from the second of ``last_modified``
+    to the arrival second (which the store id encodes).  Documents
     that arrive late are the ones a strict mark can miss; the lag profile
     sizes the lookback.  Percentiles are approximate (rank error 1/1000)."""
     parts = []
