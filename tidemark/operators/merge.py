@@ -27,14 +27,18 @@ def upsert(
     delta_rows: int | None = None,
     broadcast_rows: int = BROADCAST_KEY_LIMIT,
     null_safe: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Insert new keys and replace every non-key column of existing keys.
 
     ``delta`` must hold one row per key.  Its rows win unconditionally, as an
     ``INSERT ... ON CONFLICT DO UPDATE`` would.  With ``null_safe`` a null
     key matches a null key, for grouping keys where null is a group.
+    ``keys_from`` may supply the delta's keys from a cheaper frame with the
+    same key set (repeats allowed), e.g. the delta before deduplication.
     """
-    delta_keys = delta.select(*[F.col(k).alias(f"_key_{k}") for k in keys])
+    source = keys_from if keys_from is not None else delta
+    delta_keys = source.select(*[F.col(k).alias(f"_key_{k}") for k in keys])
     if delta_rows is not None and delta_rows <= broadcast_rows:
         delta_keys = F.broadcast(delta_keys)
     pairs = [(target[k], delta_keys[f"_key_{k}"]) for k in keys]

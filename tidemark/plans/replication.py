@@ -142,7 +142,7 @@ def sync_collection(
     if strict and n_bad:
         raise ConstraintViolation(f"{spec.collection}: {n_bad} rows break table constraints")
 
-    staged = spark.read.parquet(staged_path)
+    staged = spark.read.schema(delta.schema).parquet(staged_path)
     previous_rejects = table.read("rejects", REJECT_SCHEMA, at=head)
     new_rejects = rejected(staged, spec)
     if n_ok == 0:
@@ -154,9 +154,10 @@ def sync_collection(
     new_mark = max([m for m in (mark, counts["mark"]) if m is not None], default=None)
     if n_ok or head is None:
         previous = table.read("target", spec.target_ddl, at=head)
-        best = newest(accepted(staged), spec).select(*spec.target_columns)
+        valid = accepted(staged)
+        best = newest(valid, spec).select(*spec.target_columns)
         if lookback is None:
-            merged = upsert(previous, best, [spec.key], delta_rows=n_ok)
+            merged = upsert(previous, best, [spec.key], delta_rows=n_ok, keys_from=valid)
         else:
             merged = merge_newest(previous, best, [spec.key], spec.cursor, delta_rows=n_ok)
         written = Observation()
@@ -167,8 +168,8 @@ def sync_collection(
         row_count = head.row_count
 
     if n_bad:
-        rejects = previous_rejects.join(new_rejects.select(*REJECT_KEYS), REJECT_KEYS, "left_anti")
-        write_part(rejects.unionByName(new_rejects), f"{path}/rejects")
+        rejects = upsert(previous_rejects, new_rejects, REJECT_KEYS, delta_rows=n_bad)
+        write_part(rejects, f"{path}/rejects")
     elif head is not None:
         kept["rejects"] = head.part_path("rejects")
     else:

@@ -31,8 +31,9 @@ def merge_batch(batch: DataFrame, batch_id: int, spec: TableSpec, table: Version
     version, path = table.begin(head)
     staged_path = f"{path}/delta"
     seen = Observation()
-    write_part(rep.checked(batch, spec).observe(seen, F.count_if(F.size("_reasons") == 0).alias("ok")), staged_path)
-    staged = batch.sparkSession.read.parquet(staged_path)
+    checked = rep.checked(batch, spec)
+    write_part(checked.observe(seen, F.count_if(F.size("_reasons") == 0).alias("ok")), staged_path)
+    staged = batch.sparkSession.read.schema(checked.schema).parquet(staged_path)
 
     best = rep.newest(rep.accepted(staged), spec).select(*spec.target_columns, "_id")
     previous = table.read("target", _target_with_id(spec), at=head)
