@@ -15,9 +15,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest delta (in keys) whose key set is broadcast during a merge: about
-#: 40 bytes per UUID key, so the broadcast stays near 80 MB at most.
-BROADCAST_KEY_LIMIT = 2_000_000
+#: Largest delta (in measured rows) whose key set is broadcast during a
+#: merge.  A broadcast is built on the driver; at 36 characters per UUID key
+#: this keeps it near 36 MB of key text (under 100 MB as a hash relation).
+BROADCAST_KEY_LIMIT = 1_000_000
 
 
 def upsert(
