@@ -52,7 +52,8 @@ _TABLES = {
         "price_history_docs",
         "product_id",
         f"""{_canon('product_id')} AS product_id,
-        to_json(list_transform(price_changes, lambda x: {{'date': {_iso('x.date')}, 'price': x.price}})) AS price_changes,
+        to_json(list_transform(price_changes,
+            lambda x: {{'date': {_iso('x.date')}, 'price': x.price}})) AS price_changes,
         {_price('current_price')} AS current_price, currency, last_modified""",
         f"""{_valid('product_id')} AND price_changes IS NOT NULL
         AND NOT coalesce(list_bool_or(list_transform(price_changes,

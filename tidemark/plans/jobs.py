@@ -314,9 +314,8 @@ def late_arrivals_missed(spark: SparkSession, source_dir: str) -> DataFrame:
     joined = newest.join(held[0], spec.key, "left").join(held[1], spec.key, "left")
 
     def status(col: str):
-        return (
-            F.when(F.col(col).isNull(), "missing").when(F.col(col) < F.col("newest"), "stale").otherwise("current")
-        )
+        held_at = F.col(col)
+        return F.when(held_at.isNull(), "missing").when(held_at < F.col("newest"), "stale").otherwise("current")
 
     out = joined.select(
         spec.key,
