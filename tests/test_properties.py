@@ -25,6 +25,7 @@ def test_syncs_split_by_time_equal_one_full_sync(spark, data_root, spec):
     want = rep.first_sync_rows(docs, spec)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.groupBy(spec.key).count().where("count > 1").count() == 0
+    assert table.head().row_count == got.count()
     total = docs.where(F.col(spec.cursor).isNotNull()).count()
     rejects = rep.read_rejects(table).count()
     accepted = rep.accepted(rep.checked(docs, spec)).count()

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from tidemark.operators import latest_per_key, merge_newest, newer_than, reasons, upsert, violations
 from tidemark.operators.layout import spread
 from tidemark.plans.specs import TableSpec
-from tidemark.sinks.versioned import VersionedTable, write_part
+from tidemark.operators.merge import BROADCAST_KEY_LIMIT
+from tidemark.sinks.versioned import Version, VersionedTable, write_part
 from tidemark.sources.documents import read_documents
 
 REJECT_SCHEMA = "collection string, _id string, last_modified timestamp_ntz, reasons array<string>"
@@ -152,14 +153,14 @@ def sync_collection(
 
     kept: dict[str, str] = {}
     new_mark = max([m for m in (mark, counts["mark"]) if m is not None], default=None)
-    if n_ok or head is None:
+    if (n_ok or head is None) and spec.partition_month is not None:
+        target_parts, row_count = _rewrite_touched_months(table, head, spec, staged, n_ok, lookback, path)
+        kept.update(target_parts)
+    elif n_ok or head is None:
         previous = table.read("target", spec.target_ddl, at=head)
         valid = accepted(staged)
         best = newest(valid, spec).select(*spec.target_columns)
-        if lookback is None:
-            merged = upsert(previous, best, [spec.key], delta_rows=n_ok, keys_from=valid)
-        else:
-            merged = merge_newest(previous, best, [spec.key], spec.cursor, delta_rows=n_ok)
+        merged = _merge(previous, best, valid, spec, n_ok, lookback)
         written = Observation()
         write_part(merged.observe(written, F.count(F.lit(1)).alias("rows")), f"{path}/target")
         row_count = written.get["rows"]
@@ -179,6 +180,76 @@ def sync_collection(
     return SyncResult(spec.target, version, new_mark, n_rows, n_ok, n_bad, True)
 
 
+PARTITION_COLUMN = "part_month"
+
+
+def _merge(
+    previous: DataFrame,
+    best: DataFrame,
+    valid: DataFrame,
+    spec: TableSpec,
+    n_ok: int,
+    lookback: dt.timedelta | None,
+) -> DataFrame:
+    if lookback is None:
+        return upsert(previous, best, [spec.key], delta_rows=n_ok, keys_from=valid)
+    return merge_newest(previous, best, [spec.key], spec.cursor, delta_rows=n_ok)
+
+
+def _rewrite_touched_months(
+    table: VersionedTable,
+    head: Version | None,
+    spec: TableSpec,
+    staged: DataFrame,
+    n_ok: int,
+    lookback: dt.timedelta | None,
+    path: str,
+) -> tuple[dict[str, str], int]:
+    """Merge the delta into a month-partitioned target, rewriting only the
+    months it touches: the months of its rows, and the months where earlier
+    rows of its keys live (a later version may move month).  Every other
+    month folder is carried into the new version unchanged.  Returns the
+    version's target folders by month and the target's row count."""
+    spark = staged.sparkSession
+    month = spec.partition_value()
+    valid = accepted(staged)
+    best = newest(valid, spec).select(*spec.target_columns)
+    previous_months = head.partitions("target") if head else {}
+    previous_all = table.read("target", spec.target_ddl, at=head)
+
+    keys = valid.select(spec.key)
+    if n_ok <= BROADCAST_KEY_LIMIT:
+        keys = F.broadcast(keys)
+    holders = previous_all.join(keys, spec.key, "left_semi").select(month.alias("m"))
+    arriving = best.select(month.alias("m"))
+    touched = sorted(r["m"] for r in holders.union(arriving).distinct().collect())
+
+    folders = [previous_months[m] for m in touched if m in previous_months]
+    if folders:
+        previous = spark.read.schema(spec.target_ddl).parquet(*folders)
+    elif head is not None and not previous_months:
+        previous = previous_all.where(month.isin(touched))
+    else:
+        previous = spark.createDataFrame([], spec.target_ddl)
+    replaced = Observation()
+    previous = previous.observe(replaced, F.count(F.lit(1)).alias("rows"))
+
+    merged = _merge(previous, best, valid, spec, n_ok, lookback)
+    written = Observation()
+    out = merged.withColumn(PARTITION_COLUMN, month).observe(
+        written, F.count(F.lit(1)).alias("rows"), F.collect_set(PARTITION_COLUMN).alias("months")
+    )
+    write_part(out, f"{path}/target", partition_by=PARTITION_COLUMN)
+
+    written_months = set(written.get["months"] or [])
+    months = {m: f for m, f in previous_months.items() if m not in touched}
+    months.update({m: f"{path}/target/{PARTITION_COLUMN}={m}" for m in written_months})
+    parts = {f"target/{m}": f for m, f in months.items()} or {"target": f"{path}/target"}
+    before = (head.row_count or 0) if head else 0
+    replaced_rows = replaced.get["rows"] if folders or (head is not None and not previous_months) else 0
+    return parts, before - replaced_rows + written.get["rows"]
+
+
 def read_target(table: VersionedTable, spec: TableSpec) -> DataFrame:
     return table.read("target", spec.target_ddl)
 

@@ -35,6 +35,16 @@ class TableSpec:
     cursor: str = "last_modified"
     #: Rows per statement batch when the table is loaded over JDBC.
     jdbc_batch_size: int = 1000
+    #: A timestamp column whose month partitions the target, so a sync
+    #: rewrites only the months its delta touches.  It should be a stable
+    #: event time (a later version of a document rarely moves month); rows
+    #: that do move are still found and removed from their old month.
+    partition_month: str | None = None
+
+    def partition_value(self) -> Column:
+        """``yyyy-MM`` of ``partition_month`` (zone-free); ``none`` for null."""
+        month = F.substring(F.col(self.partition_month).cast("timestamp_ntz").cast("string"), 1, 7)
+        return F.coalesce(month, F.lit("none"))
 
     @property
     def target_columns(self) -> list[str]:
@@ -77,6 +87,7 @@ USER_SESSIONS = TableSpec(
         "pages_visited string, device string, actions string, last_modified timestamp_ntz"
     ),
     jdbc_batch_size=2000,
+    partition_month="start_time",
 )
 
 
@@ -147,6 +158,7 @@ EVENT_LOGS = TableSpec(
         "event_id string, timestamp timestamp_ntz, event_type string, details string, "
         "last_modified timestamp_ntz"
     ),
+    partition_month="timestamp",
 )
 
 
@@ -178,6 +190,7 @@ SUPPORT_TICKETS = TableSpec(
         "ticket_id string, user_id string, status string, issue_type string, messages string, "
         "created_at timestamp_ntz, updated_at timestamp_ntz, last_modified timestamp_ntz"
     ),
+    partition_month="created_at",
 )
 
 
@@ -243,6 +256,7 @@ MODERATION_QUEUE = TableSpec(
         "moderation_status string, flags string, submitted_at timestamp_ntz, "
         "last_modified timestamp_ntz"
     ),
+    partition_month="submitted_at",
 )
 
 
@@ -272,6 +286,7 @@ SEARCH_QUERIES = TableSpec(
         "query_id string, user_id string, query_text string, timestamp timestamp_ntz, "
         "filters string, results_count int, last_modified timestamp_ntz"
     ),
+    partition_month="timestamp",
 )
 
 #: The seven collections in the order the replication job syncs them.

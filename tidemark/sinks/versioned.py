@@ -42,6 +42,18 @@ class Version:
     def part_path(self, part: str) -> str:
         return self.parts.get(part) or f"{self.path}/{part}"
 
+    def partitions(self, part: str) -> dict[str, str]:
+        """Folders of a partitioned part, by partition value (empty for an
+        unpartitioned part)."""
+        prefix = f"{part}/"
+        return {k[len(prefix):]: v for k, v in self.parts.items() if k.startswith(prefix)}
+
+    def part_paths(self, part: str) -> list[str]:
+        """Every folder holding ``part``: its partition folders, or the one
+        folder of an unpartitioned part."""
+        partitions = self.partitions(part)
+        return list(partitions.values()) if partitions else [self.part_path(part)]
+
 
 #: Version folders become visible only through the commit log, so their
 #: files need not be published by Hadoop's job-commit rename; committing
@@ -49,9 +61,13 @@ class Version:
 PART_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
-def write_part(df: DataFrame, path: str) -> None:
-    """Write one part of an uncommitted version as Parquet."""
-    df.write.options(**PART_WRITE_OPTIONS).parquet(path)
+def write_part(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write one part of an uncommitted version as Parquet, optionally in
+    one folder per value of ``partition_by`` (``<column>=<value>``)."""
+    writer = df.write.options(**PART_WRITE_OPTIONS)
+    if partition_by is not None:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
 
 
 class VersionedTable:
@@ -88,7 +104,7 @@ class VersionedTable:
         head = at if at is not None else self.head()
         if head is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(head.part_path(part))
+        return self.spark.read.schema(schema).parquet(*head.part_paths(part))
 
     def begin(self, head: Version | None = None) -> tuple[int, str]:
         """Number and folder of the version after ``head`` (default: the
