@@ -19,6 +19,7 @@ one.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -154,7 +155,10 @@ def sync_collection(
     kept: dict[str, str] = {}
     new_mark = max([m for m in (mark, counts["mark"]) if m is not None], default=None)
     if (n_ok or head is None) and spec.partition_month is not None:
-        target_parts, row_count = _rewrite_touched_months(table, head, spec, staged, n_ok, lookback, path)
+        def merge(previous: DataFrame, best: DataFrame, valid: DataFrame) -> DataFrame:
+            return _merge(previous, best, valid, spec, n_ok, lookback)
+
+        target_parts, row_count = rewrite_touched_months(table, head, spec, staged, n_ok, path, merge)
         kept.update(target_parts)
     elif n_ok or head is None:
         previous = table.read("target", spec.target_ddl, at=head)
@@ -196,26 +200,32 @@ def _merge(
     return merge_newest(previous, best, [spec.key], spec.cursor, delta_rows=n_ok)
 
 
-def _rewrite_touched_months(
+def rewrite_touched_months(
     table: VersionedTable,
     head: Version | None,
     spec: TableSpec,
     staged: DataFrame,
     n_ok: int,
-    lookback: dt.timedelta | None,
     path: str,
+    merge: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
+    extra_columns: tuple[str, ...] = (),
 ) -> tuple[dict[str, str], int]:
-    """Merge the delta into a month-partitioned target, rewriting only the
-    months it touches: the months of its rows, and the months where earlier
-    rows of its keys live (a later version may move month).  Every other
-    month folder is carried into the new version unchanged.  Returns the
-    version's target folders by month and the target's row count."""
+    """Merge a checked delta into a month-partitioned target, rewriting only
+    the months it touches: the months of its rows, and the months where
+    earlier rows of its keys live (a later version may move month).  Every
+    other month folder is carried into the new version unchanged.
+
+    ``merge(previous, best, valid)`` combines the touched months' rows with
+    the delta's newest rows; ``extra_columns`` (strings) are kept in the
+    target beside its columns.  Returns the version's target folders by
+    month and the target's row count."""
     spark = staged.sparkSession
     month = spec.partition_value()
+    ddl = spec.target_ddl + "".join(f", {c} string" for c in extra_columns)
     valid = accepted(staged)
-    best = newest(valid, spec).select(*spec.target_columns)
+    best = newest(valid, spec).select(*spec.target_columns, *extra_columns)
     previous_months = head.partitions("target") if head else {}
-    previous_all = table.read("target", spec.target_ddl, at=head)
+    previous_all = table.read("target", ddl, at=head)
 
     keys = valid.select(spec.key)
     if n_ok <= BROADCAST_KEY_LIMIT:
@@ -225,18 +235,18 @@ def _rewrite_touched_months(
     touched = sorted(r["m"] for r in holders.union(arriving).distinct().collect())
 
     folders = [previous_months[m] for m in touched if m in previous_months]
+    unpartitioned = head is not None and not previous_months
     if folders:
-        previous = spark.read.schema(spec.target_ddl).parquet(*folders)
-    elif head is not None and not previous_months:
+        previous = spark.read.schema(ddl).parquet(*folders)
+    elif unpartitioned:
         previous = previous_all.where(month.isin(touched))
     else:
-        previous = spark.createDataFrame([], spec.target_ddl)
+        previous = spark.createDataFrame([], ddl)
     replaced = Observation()
     previous = previous.observe(replaced, F.count(F.lit(1)).alias("rows"))
 
-    merged = _merge(previous, best, valid, spec, n_ok, lookback)
     written = Observation()
-    out = merged.withColumn(PARTITION_COLUMN, month).observe(
+    out = merge(previous, best, valid).withColumn(PARTITION_COLUMN, month).observe(
         written, F.count(F.lit(1)).alias("rows"), F.collect_set(PARTITION_COLUMN).alias("months")
     )
     write_part(out, f"{path}/target", partition_by=PARTITION_COLUMN)
@@ -246,7 +256,7 @@ def _rewrite_touched_months(
     months.update({m: f"{path}/target/{PARTITION_COLUMN}={m}" for m in written_months})
     parts = {f"target/{m}": f for m, f in months.items()} or {"target": f"{path}/target"}
     before = (head.row_count or 0) if head else 0
-    replaced_rows = replaced.get["rows"] if folders or (head is not None and not previous_months) else 0
+    replaced_rows = replaced.get["rows"] if folders or unpartitioned else 0
     return parts, before - replaced_rows + written.get["rows"]
 
 
