@@ -82,15 +82,15 @@ def find_words(block: Block, is_word: np.ndarray) -> Words:
 
 
 class SpanHashes:
-    """Hashes of spans of a block, A to Z counting as a to z."""
+    """Hashes of spans of a block; A to Z count as a to z unless ``exact``."""
 
     _powers = np.ones(1, np.uint64)
     _inverses = np.ones(1, np.uint64)
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, exact: bool = False):
         powers, self._inverse = self._tables(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_FOLDED_CODES[data] * powers[: len(data)], out=self._sums[1:])
+        np.cumsum((_BYTE_CODES if exact else _FOLDED_CODES)[data] * powers[: len(data)], out=self._sums[1:])
 
     @classmethod
     def _tables(cls, size: int) -> tuple[np.ndarray, np.ndarray]:
