@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.store import stored
@@ -86,6 +87,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group, the one with the smallest id.
+
+    Documents without text and rows without an id stay.  Of rows that repeat
+    an id, one stays.
+    """
+    groups = near_duplicates(docs, shingle_words, percent)
+    kept = groups.where("kept and doc_id is not null").select(F.col("doc_id").alias("kept_id")).distinct()
+    turn = F.row_number().over(Window.partitionBy("kept_id").orderBy("kept_id"))
+    single = docs.join(kept, docs["doc_id"].cast("long") == kept["kept_id"]).withColumn("turn", turn).where("turn = 1")
+    return single.select(*[docs[c] for c in docs.columns]).union(docs.where("doc_id is null"))
+
+
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table, on three-word
     shingles and a similarity of at least 0.85."""
