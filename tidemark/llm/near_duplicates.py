@@ -189,7 +189,8 @@ def _verified(docs: DataFrame, families: DataFrame, width: int, percent: int) ->
     """Links that join all sets of a family whose full sets are similar enough."""
     members = families.groupBy("component").agg(F.count("*").alias("members"))
     families = families.join(members, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("key"), "members")
-    texts = docs.join(families, "doc_id")
+    # The same plan at every size: many families are too large to broadcast.
+    texts = docs.join(families.hint("merge"), "doc_id")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
