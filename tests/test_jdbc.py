@@ -36,3 +36,10 @@ def test_catalog_merge_statement():
         "WHEN MATCHED THEN UPDATE SET t.`device` = s.`device` "
         "WHEN NOT MATCHED THEN INSERT (`session_id`, `device`) VALUES (s.`session_id`, s.`device`)"
     )
+
+
+def test_staged_text_is_cast_for_every_target():
+    for spec in specs.ALL_SPECS:
+        sql = merge_statement(spec.target, "s", spec.target_columns, [spec.key], "postgresql", spec.relational_types)
+        assert f"SELECT CAST({spec.key} AS uuid) AS {spec.key}" in sql
+        assert sql.count("AS jsonb)") == (2 if spec.target == "user_sessions" else 1)

@@ -56,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in catalog:
         print(f"unknown job {args.job!r}; see 'python -m tidemark list'", file=sys.stderr)
         return 2
-    spark = build_session(master=args.master) if args.master else build_session(master="local[*]")
+    spark = build_session(master=args.master)
     result = catalog[args.job](spark, args.source_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

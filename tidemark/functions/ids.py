@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 #: 32 hex digits, either bare or hyphenated 8-4-4-4-12, any case.
 UUID_PATTERN = (
     r"^([0-9a-fA-F]{32}|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}"
-    r"-[0-9a-fA-F]{4}-[0-9a-fA-F]{12})$"
+    r"-[0-9a-fA-F]{4}-[0-9a-fA-F]{12})\z"
 )
 
 

@@ -32,10 +32,9 @@ INFERRED_TYPES = {"id": "int", "PageID": "bigint", "Weight": "double"}
 
 
 def scan_inferred(spark: SparkSession, csv_path: str) -> DataFrame:
-    """Headerless CSV with inferred types ('007' reads as 7), columns named by
-    position and conformed to the declared number types."""
-    raw = read_csv(spark, csv_path, header=False, infer_schema=True)
-    return conform(name_by_position(raw), INFERRED_TYPES)
+    """Headerless CSV with its number columns as numbers ('007' reads as 7) and
+    every other column as text, whatever a file's values look like."""
+    return conform(scan_strings(spark, csv_path), INFERRED_TYPES)
 
 
 def scan_strings(spark: SparkSession, csv_path: str) -> DataFrame:

@@ -387,8 +387,10 @@ def _status(col: str) -> str:
     return f"CASE WHEN {col} IS NULL THEN 'missing' WHEN {col} < newest THEN 'stale' ELSE 'current' END"
 
 
+_BEFORE_LAST_RUN = "CAST(('0x' || substr(_id, 1, 8)) AS BIGINT) < epoch(TIMESTAMP '2027-01-01 00:00:00')"
+
 LATE_ARRIVALS_MISSED_SQL = f"""
-WITH n AS (SELECT session_id, last_modified AS newest FROM ({synced_sql('user_sessions')})),
+WITH n AS (SELECT session_id, last_modified AS newest FROM ({synced_sql('user_sessions', extra_filter=_BEFORE_LAST_RUN)})),
 s AS (SELECT session_id, last_modified AS strict FROM ({SESSIONS_AFTER_MONTHLY_SYNCS_SQL})),
 l AS (SELECT session_id, last_modified AS lookback FROM ({SYNC_WITH_LOOKBACK_SQL})),
 j AS (

@@ -68,8 +68,8 @@ class Draws:
         return F.concat_ws("-", *parts)
 
     def moment(self, field: str, start: dt.datetime, end: dt.datetime, *extra: Column) -> Column:
-        """A timestamp in [start, end) with microseconds."""
-        span = int((end - start).total_seconds() * 1_000_000)
+        """A timestamp in [start, end) with microseconds; ``start`` if that is empty."""
+        span = max(1, int((end - start).total_seconds() * 1_000_000))
         micros = F.pmod(self.raw(field, *extra), F.lit(span))
         return F.timestamp_add("MICROSECOND", micros, ntz_literal(start))
 

@@ -149,15 +149,16 @@ def high_water_marks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reject_reasons_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per collection and broken rule: how many document versions a first
-    sync rejects for it, and how many distinct documents those are.  A
-    version breaking several rules counts under each."""
+    sync rejects for it, and how many distinct documents those are (by their
+    key as stored; all without one count once).  A version breaking several
+    rules counts under each."""
     found = reduce(
         DataFrame.unionByName,
-        [rep.first_sync_rejects(read_source(spark, source_dir, s), s) for s in specs.ALL_SPECS],
+        [rep.rejected_keys(read_source(spark, source_dir, s), s) for s in specs.ALL_SPECS],
     )
-    per_reason = found.select("collection", "_id", F.explode("reasons").alias("reason"))
+    per_reason = found.select("collection", "key", F.explode("reasons").alias("reason"))
     return per_reason.groupBy("collection", "reason").agg(
-        F.count(F.lit(1)).alias("versions"), F.count_distinct("_id").alias("documents")
+        F.count(F.lit(1)).alias("versions"), F.count_distinct(F.coalesce("key", F.lit(""))).alias("documents")
     )
 
 
@@ -305,7 +306,9 @@ def late_arrivals_missed(spark: SparkSession, source_dir: str) -> DataFrame:
     falls short are listed.  One shuffle on the key joins the three."""
     spec = specs.USER_SESSIONS
     docs = read_source(spark, source_dir, spec)
-    newest = rep.first_sync_rows(docs, spec).select(spec.key, F.col(spec.cursor).alias("newest"))
+    # What arrived after the last run no replay could have seen.
+    arrived = docs.where(arrival_seconds(F.col("_id")) < F.lit(epoch_seconds(monthly_run_times()[-1])))
+    newest = rep.first_sync_rows(arrived, spec).select(spec.key, F.col(spec.cursor).alias("newest"))
     held = []
     for mode, lookback in (("strict", None), ("lookback", dt.timedelta(days=30))):
         table = VersionedTable(spark, work_dir(spark, f"late_{mode}"))
@@ -393,6 +396,11 @@ def _mark_literal(mark: dt.datetime | None):
     return ntz_literal(mark) if mark else F.lit(None).cast("timestamp_ntz")
 
 
+def _row_count(table: VersionedTable) -> int:
+    head = table.head()
+    return head.row_count if head else 0
+
+
 def replicate_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sync all seven collections, then refresh both marts only if every
     sync succeeded.  Returns one row per target with the sync's counts and
@@ -415,7 +423,7 @@ def replicate_all(spark: SparkSession, source_dir: str) -> DataFrame:
             F.lit(r.candidates).cast("long").alias("candidates"),
             F.lit(r.accepted).cast("long").alias("accepted"),
             F.lit(r.rejected).cast("long").alias("rejected"),
-            F.lit(tables[r.table].head().row_count).cast("long").alias("row_count"),
+            F.lit(_row_count(tables[r.table])).cast("long").alias("row_count"),
         )
         for r in results
     ]

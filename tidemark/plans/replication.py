@@ -86,6 +86,16 @@ def first_sync_rejects(docs: DataFrame, spec: TableSpec) -> DataFrame:
     return rejected(checked(docs, spec), spec)
 
 
+def rejected_keys(docs: DataFrame, spec: TableSpec) -> DataFrame:
+    """``collection``, stored ``key`` and ``reasons`` of every candidate row of
+    ``docs`` that breaks a rule."""
+    candidates = docs.where(F.col(spec.cursor).isNotNull())
+    broken = candidates.select(
+        F.lit(spec.collection).alias("collection"), F.col(spec.key).alias("key"), reasons(candidates, spec.rules).alias("reasons")
+    )
+    return broken.where(F.size("reasons") > 0)
+
+
 def constraint_violations(docs: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per (candidate row, broken rule): ``_id, column, rule``."""
     candidates = docs.where(F.col(spec.cursor).isNotNull())
@@ -145,6 +155,8 @@ def sync_collection(
         raise ConstraintViolation(f"{spec.collection}: {n_bad} rows break table constraints")
 
     staged = spark.read.schema(delta.schema).parquet(staged_path)
+    if lookback is not None and head is not None and n_ok:
+        staged, n_ok = _without_known_rows(staged, spec, table, head, path, n_ok)
     previous_rejects = table.read("rejects", REJECT_SCHEMA, at=head)
     new_rejects = rejected(staged, spec)
     if n_ok == 0:
@@ -169,7 +181,7 @@ def sync_collection(
         write_part(merged.observe(written, F.count(F.lit(1)).alias("rows")), f"{path}/target")
         row_count = written.get["rows"]
     else:
-        kept["target"] = head.part_path("target")
+        kept.update(head.part_entries("target"))
         row_count = head.row_count
 
     if n_bad:
@@ -184,6 +196,29 @@ def sync_collection(
     return SyncResult(spec.target, version, new_mark, n_rows, n_ok, n_bad, True)
 
 
+def _without_known_rows(
+    staged: DataFrame, spec: TableSpec, table: VersionedTable, head: Version, path: str, n_ok: int
+) -> tuple[DataFrame, int]:
+    """The delta without valid rows that change nothing, and how many valid
+    rows are left: a trailing interval read again mostly holds rows that the
+    target has already, or that newer versions have replaced there."""
+    columns = spec.target_columns
+    candidates = newest(staged.where(F.size("_reasons") == 0), spec)
+    keys = candidates.select(spec.key)
+    if n_ok <= BROADCAST_KEY_LIMIT:
+        keys = F.broadcast(keys)
+    held = table.read("target", spec.target_ddl, at=head).join(keys, spec.key, "left_semi")
+    held = held.select(F.col(spec.key).alias("_key"), F.col(spec.cursor).alias("_cursor"), F.xxhash64(*columns).alias("_row"))
+    known = (F.col(spec.key) == F.col("_key")) & (
+        (F.col("_cursor") > F.col(spec.cursor)) | (F.col("_row") == F.xxhash64(*columns))
+    )
+    changed = Observation()
+    fresh = candidates.join(held, known, "left_anti").observe(changed, F.count(F.lit(1)).alias("rows"))
+    write_part(fresh, f"{path}/changed")
+    fresh = staged.sparkSession.read.schema(staged.schema).parquet(f"{path}/changed")
+    return fresh.unionByName(staged.where(F.size("_reasons") > 0)), changed.get["rows"]
+
+
 PARTITION_COLUMN = "part_month"
 
 
@@ -239,7 +274,8 @@ def rewrite_touched_months(
     if folders:
         previous = spark.read.schema(ddl).parquet(*folders)
     elif unpartitioned:
-        previous = previous_all.where(month.isin(touched))
+        # All of it moves into month folders, or untouched months would be lost.
+        previous = previous_all
     else:
         previous = spark.createDataFrame([], ddl)
     replaced = Observation()

@@ -23,6 +23,19 @@ from tidemark.sources import documents as docs
 PRICE_TYPE = "decimal(10,2)"
 
 
+#: Target columns that hold JSON text.
+_JSON_COLUMNS = {
+    "pages_visited",
+    "actions",
+    "price_changes",
+    "details",
+    "messages",
+    "recommended_products",
+    "flags",
+    "filters",
+}
+
+
 @dataclass(frozen=True)
 class TableSpec:
     collection: str
@@ -41,6 +54,11 @@ class TableSpec:
     #: that do move are still found and removed from their old month.
     partition_month: str | None = None
 
+    @property
+    def relational_types(self) -> dict[str, str]:
+        """Columns held as text here that a relational table types more closely."""
+        return {c: "uuid" if c.endswith("_id") else "jsonb" for c in self.target_columns if c.endswith("_id") or c in _JSON_COLUMNS}
+
     def partition_value(self) -> Column:
         """``yyyy-MM`` of ``partition_month`` (zone-free); ``none`` for null."""
         month = F.substring(F.col(self.partition_month).cast("timestamp_ntz").cast("string"), 1, 7)

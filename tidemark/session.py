@@ -39,15 +39,20 @@ DEFAULT_CONF = {
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = None,
     app_name: str = "tidemark",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Return a SparkSession with tidemark's defaults applied."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Return a SparkSession with tidemark's defaults applied.  Without
+    ``master`` and ``shuffle_partitions``, those of the submitted application
+    or of the cluster hold."""
+    builder = SparkSession.builder.appName(app_name)
     settings = dict(DEFAULT_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master is not None:
+        settings["spark.master"] = master
+    if shuffle_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)

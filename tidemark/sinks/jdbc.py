@@ -15,16 +15,24 @@ from pyspark.sql import DataFrame
 
 
 def merge_statement(
-    target: str, staging: str, columns: Sequence[str], keys: Sequence[str], dialect: str = "standard"
+    target: str,
+    staging: str,
+    columns: Sequence[str],
+    keys: Sequence[str],
+    dialect: str = "standard",
+    types: dict[str, str] | None = None,
 ) -> str:
     """SQL that inserts new keys from ``staging`` and overwrites every
-    non-key column of existing ones."""
+    non-key column of existing ones.  ``types`` names the columns whose staged
+    text must be cast, as PostgreSQL asks for ``uuid`` and ``jsonb`` columns."""
+    types = types or {}
     others = [c for c in columns if c not in keys]
     cols = ", ".join(columns)
     if dialect == "postgresql":
         updates = ", ".join(f"{c} = EXCLUDED.{c}" for c in others)
+        staged = ", ".join(f"CAST({c} AS {types[c]}) AS {c}" if c in types else c for c in columns)
         return (
-            f"INSERT INTO {target} ({cols}) SELECT {cols} FROM {staging} "
+            f"INSERT INTO {target} ({cols}) SELECT {staged} FROM {staging} "
             f"ON CONFLICT ({', '.join(keys)}) DO UPDATE SET {updates}"
         )
     on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
@@ -49,13 +57,15 @@ def load_over_jdbc(
     batch_size: int = 1000,
     properties: dict[str, str] | None = None,
     staging: str | None = None,
+    types: dict[str, str] | None = None,
 ) -> None:
-    """Upsert ``df`` into ``table`` at ``url`` through a staging table."""
+    """Upsert ``df`` into ``table`` at ``url`` through a staging table;
+    ``types`` as in :func:`merge_statement`."""
     props = dict(properties or {})
     staging = staging or f"{table}_staging"
     writer_props = {**props, "batchsize": str(batch_size), "isolationLevel": "READ_COMMITTED"}
     df.write.jdbc(url, staging, mode="overwrite", properties=writer_props)
-    _execute(df, url, props, merge_statement(table, staging, df.columns, keys, dialect_of(url)))
+    _execute(df, url, props, merge_statement(table, staging, df.columns, keys, dialect_of(url), types))
 
 
 def _execute(df: DataFrame, url: str, props: dict[str, str], sql: str) -> None:

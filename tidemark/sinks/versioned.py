@@ -16,7 +16,6 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,7 +25,7 @@ from tidemark.sinks.paths import path_exists
 
 LOG_SCHEMA = (
     "version long, path string, parts map<string,string>, high_water_mark timestamp_ntz, "
-    "row_count long, batch_id long, committed_at timestamp"
+    "row_count long, batch_id long, stream string, committed_at timestamp"
 )
 
 
@@ -38,6 +37,8 @@ class Version:
     row_count: int | None = None
     batch_id: int | None = None
     parts: dict[str, str] = field(default_factory=dict)
+    #: The stream that published it; batch ids count within a stream.
+    stream: str | None = None
 
     def part_path(self, part: str) -> str:
         return self.parts.get(part) or f"{self.path}/{part}"
@@ -48,6 +49,11 @@ class Version:
         prefix = f"{part}/"
         return {k[len(prefix):]: v for k, v in self.parts.items() if k.startswith(prefix)}
 
+    def part_entries(self, part: str) -> dict[str, str]:
+        """What a later version puts into its ``parts`` to keep ``part`` whole."""
+        partitions = {k: v for k, v in self.parts.items() if k.startswith(f"{part}/")}
+        return partitions or {part: self.part_path(part)}
+
     def part_paths(self, part: str) -> list[str]:
         """Every folder holding ``part``: its partition folders, or the one
         folder of an unpartitioned part."""
@@ -88,15 +94,12 @@ class VersionedTable:
             return self._last_commit
         if not path_exists(self.spark, self.log_path):
             return None
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-            rows = log.orderBy(F.desc("version")).limit(1).collect()
-        except AnalysisException:
-            return None
+        log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        rows = log.orderBy(F.desc("version")).limit(1).collect()
         if not rows:
             return None
         r = rows[0]
-        return Version(r.version, r.path, r.high_water_mark, r.row_count, r.batch_id, dict(r.parts or {}))
+        return Version(r.version, r.path, r.high_water_mark, r.row_count, r.batch_id, dict(r.parts or {}), r.stream)
 
     def read(self, part: str, schema: StructType | str, at: Version | None = None) -> DataFrame:
         """Part ``part`` of version ``at`` (default: the newest); an empty
@@ -122,6 +125,7 @@ class VersionedTable:
         row_count: int | None = None,
         batch_id: int | None = None,
         parts: dict[str, str] | None = None,
+        stream: str | None = None,
     ) -> Version:
         """Publish ``path`` as ``version`` by appending its log row.  ``parts``
         maps part names to folders kept from earlier versions."""
@@ -136,12 +140,24 @@ class VersionedTable:
             ),
             F.lit(row_count).cast("long").alias("row_count"),
             F.lit(batch_id).cast("long").alias("batch_id"),
+            F.lit(stream).cast("string").alias("stream"),
             F.current_timestamp().alias("committed_at"),
         )
         row.coalesce(1).write.mode("append").parquet(self.log_path)
-        self._last_commit = Version(version, path, high_water_mark, row_count, batch_id, parts)
+        self._last_commit = Version(version, path, high_water_mark, row_count, batch_id, parts, stream)
         return self._last_commit
 
+    def has_batch(self, stream: str | None, batch_id: int) -> bool:
+        """Whether this batch of ``stream`` was published.  Another stream, such
+        as one with a new checkpoint, counts its batches from 0 again."""
+        head = self.head()
+        if head is None:
+            return False
+        if head.stream == stream and head.batch_id is not None:
+            return head.batch_id >= batch_id
+        published = self.history().where(F.col("stream").eqNullSafe(F.lit(stream)) & (F.col("batch_id") >= batch_id))
+        return bool(published.limit(1).count())
+
     def history(self) -> DataFrame:
         """All committed versions, oldest first."""
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).orderBy("version")

@@ -17,17 +17,21 @@ from tidemark.operators import merge_newest
 from tidemark.plans import replication as rep
 from tidemark.plans.specs import TableSpec
 from tidemark.sinks.versioned import VersionedTable, write_part
+from tidemark.streaming.topics import stream_identity
 
 
 def _target_with_id(spec: TableSpec) -> str:
     return f"{spec.target_ddl}, _id string"
 
 
-def merge_batch(batch: DataFrame, batch_id: int, spec: TableSpec, table: VersionedTable) -> None:
-    """Validate one batch of documents and merge it into ``table``."""
-    head = table.head()
-    if head is not None and head.batch_id is not None and head.batch_id >= batch_id:
+def merge_batch(
+    batch: DataFrame, batch_id: int, spec: TableSpec, table: VersionedTable, stream: str | None = None
+) -> None:
+    """Validate one batch of documents and merge it into ``table``; a batch
+    that ``stream`` has published before changes nothing."""
+    if table.has_batch(stream, batch_id):
         return
+    head = table.head()
     version, path = table.begin(head)
     staged_path = f"{path}/delta"
     seen = Observation()
@@ -56,7 +60,7 @@ def merge_batch(batch: DataFrame, batch_id: int, spec: TableSpec, table: Version
     old_rejects = table.read("rejects", rep.REJECT_SCHEMA, at=head)
     kept = old_rejects.join(new_rejects.select(*rep.REJECT_KEYS), rep.REJECT_KEYS, "left_anti")
     write_part(kept.unionByName(new_rejects), f"{path}/rejects")
-    table.commit(version, path, row_count=row_count, batch_id=batch_id, parts=carried)
+    table.commit(version, path, row_count=row_count, batch_id=batch_id, parts=carried, stream=stream)
 
 
 def stream_sync(
@@ -69,7 +73,9 @@ def stream_sync(
     """Consume everything available on ``documents`` (a streaming frame),
     merging batch by batch, and return the target without store ids."""
     query = (
-        documents.writeStream.foreachBatch(lambda b, i: merge_batch(b, i, spec, table))
+        documents.writeStream.foreachBatch(
+            lambda b, i: merge_batch(b, i, spec, table, stream_identity(spark, checkpoint))
+        )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

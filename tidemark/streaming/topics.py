@@ -24,8 +24,22 @@ def message_text(records: DataFrame) -> DataFrame:
 
 
 def is_json_object(text: Column) -> Column:
-    """True for text that is valid UTF-8 and parses as a JSON object."""
-    return F.coalesce(F.is_valid_utf8(text), F.lit(False)) & F.json_object_keys(text).isNotNull()
+    """True for text that is valid UTF-8 and is one JSON object as a whole.
+
+    Parsers stop at the end of the first value.  Text that follows it breaks
+    an enclosing array or an enclosing object, whatever bracket it begins with."""
+    enclosed = [F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"x":'), text, F.lit("}"))]
+    whole = F.lit(True)
+    for wrapped in enclosed:
+        whole = whole & F.try_parse_json(wrapped).isNotNull()
+    single = F.json_array_length(enclosed[0]) == 1
+    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & whole & single, F.lit(False))
+
+
+def stream_identity(spark: SparkSession, checkpoint: str) -> str:
+    """What tells the stream kept in ``checkpoint`` from all others, one that
+    began anew in the same folder included."""
+    return spark.read.text(f"{checkpoint}/metadata").first()[0]
 
 
 def _run_available(writer, checkpoint: str, path: str | None = None) -> None:
@@ -63,19 +77,20 @@ def drain_to_named_result(
     return spark.sql(f"SELECT value FROM {name}")
 
 
-def _publish_batches(table: VersionedTable, keys: list[str], null_safe: bool):
+def _publish_batches(table: VersionedTable, keys: list[str], null_safe: bool, checkpoint: str):
     """A ``foreachBatch`` function upserting each batch of updated groups
     into ``table``; a batch id already published is skipped."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        head = table.head()
-        if head is not None and head.batch_id is not None and head.batch_id >= batch_id:
+        stream = stream_identity(table.spark, checkpoint)
+        if table.has_batch(stream, batch_id):
             return
+        head = table.head()
         previous = table.read("result", batch.schema, at=head) if head else batch.limit(0)
         merged = upsert(previous, batch, keys, null_safe=null_safe)
         version, path = table.begin(head)
         write_part(merged, f"{path}/result")
-        table.commit(version, path, batch_id=batch_id)
+        table.commit(version, path, batch_id=batch_id, stream=stream)
 
     return apply
 
@@ -91,7 +106,7 @@ def running_team_counts(
     )
     counts = teams.groupBy("Teams").agg(F.count(F.lit(1)).alias("messages"))
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        _publish_batches(table, ["Teams"], null_safe=True)
+        _publish_batches(table, ["Teams"], null_safe=True, checkpoint=checkpoint)
     )
     _run_available(writer, checkpoint)
     return table.read("result", "Teams string, messages bigint")
@@ -113,7 +128,7 @@ def distinct_messages(
         F.col("first.offset").alias("first_offset"),
     )
     writer = flat.writeStream.outputMode("update").foreachBatch(
-        _publish_batches(table, ["value"], null_safe=False)
+        _publish_batches(table, ["value"], null_safe=False, checkpoint=checkpoint)
     )
     _run_available(writer, checkpoint)
     return table.read("result", "value binary, copies bigint, first_partition int, first_offset bigint")
