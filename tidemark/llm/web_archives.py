@@ -7,14 +7,14 @@ identifiers, dates, types and digests that WARC asks for, and stores a
 payload that occurs several times only once: other captures become revisits.
 
 Archives are written and read with Spark's own readers and writers, so they
-can lie on any storage that Spark reaches.
+can lie on any storage that Spark reaches.  Files may be compressed with gzip.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -55,7 +55,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_warc(captures: DataFrame, newest: str, path: str, least_bytes: int = 0) -> None:
-    """Write ``captures``, rows as of ``read_arc``, as WARC files to the new folder ``path``.
+    """Write ``captures``, rows as of ``read_arc``, as compressed WARC files to the new folder ``path``.
 
     Of captures with equal payloads of at least ``least_bytes``, the one with
     the greatest value of the column ``newest`` is a response and the others
@@ -108,7 +108,7 @@ def write_warc(captures: DataFrame, newest: str, path: str, least_bytes: int = 0
     # A text file whose "lines" end as WARC records do is a WARC file; the
     # cast keeps every byte.
     record = F.concat(F.encode(head, "utf-8"), block).cast("string")
-    joined.select(record.alias("value")).write.option("lineSep", _END.decode()).option("maxRecordsPerFile", ARCHIVE_RECORDS).text(path)
+    joined.select(record.alias("value")).write.option("lineSep", _END.decode()).option("maxRecordsPerFile", ARCHIVE_RECORDS).text(path, compression="gzip")
 
 
 def _warc_date(archived_at: Column) -> Column:
@@ -133,7 +133,8 @@ def _rows(batches: Iterator[pa.RecordBatch], parse, schema: str) -> Iterator[pa.
     rows, size = [], 0
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            for row in parse(path, content.as_py()):
+            data = content.as_py()
+            for row in parse(path, gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data):
                 rows.append(row)
                 size += len(row["payload"])
                 if size > _BATCH_BYTES:
