@@ -120,7 +120,7 @@ def score_texts(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
-    """Learn from ``labels(doc_id, toxic)``; None if either kind is missing."""
+    """Learn from ``labels(doc_id, toxic)``; None if either kind or any word is missing."""
     sample = labelled_sample(docs, labels, "toxic", TRAINING_ROWS).where(F.octet_length("text") <= TRAINING_BYTES)
     rows = sorted({(r.text, r.label) for r in sample.collect()})
     target = np.array([label for _, label in rows], np.float32)
@@ -129,29 +129,56 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     return _train(pa.array([text for text, _ in rows], pa.large_string()), target)
 
 
-def _known(hashes: np.ndarray, document: np.ndarray, target: np.ndarray) -> tuple[Vocabulary, np.ndarray]:
+def _all_tokens(texts: pa.Array) -> Tokens:
+    """The tokens of all texts as if they were one block, found block by block."""
+    parts = [tokens(block) for block in blocks(texts)]
+    hashes, first, again = np.unique(np.concatenate([t.hashes for t in parts]), return_index=True, return_inverse=True)
+    counts = np.concatenate([np.diff(np.r_[t.starts, len(t.pieces)]) for t in parts])
+    starts = (np.cumsum(counts) - counts)[first]
+    counts = counts[first]
+    pieces = np.concatenate([t.pieces for t in parts])[np.repeat(starts, counts) + _counted(counts)]
+    before = np.cumsum([0, *(len(t.hashes) for t in parts)])
+    word = np.concatenate([again[t.word + n] for t, n in zip(parts, before, strict=False)])
+    n_words = np.concatenate([np.diff(t.bounds) for t in parts])
+    return Tokens(word, np.r_[0, np.cumsum(n_words)], hashes, pieces, np.cumsum(counts) - counts)
+
+
+def _holders(t: Tokens, n_pieces: np.ndarray, piece: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many documents, and how many toxic ones, hold each distinct word and
+    each distinct piece; some documents at a time."""
+    words, pieces = np.zeros((2, len(t.hashes))), np.zeros((2, int(piece.max()) + 1))
+    for first in range(0, len(target), 250):
+        bounds = t.bounds[first : first + 251]
+        document = np.repeat(np.arange(first, first + len(bounds) - 1), np.diff(bounds))
+        document, word = np.divmod(np.unique(document * len(t.hashes) + t.word[bounds[0] : bounds[-1]]), len(t.hashes))
+        words += [np.bincount(word, minlength=words.shape[1]), np.bincount(word, target[document], words.shape[1])]
+        counts = n_pieces[word]
+        own = piece[np.repeat(t.starts[word], counts) + _counted(counts)]
+        document, own = np.divmod(np.unique(np.repeat(document, counts) * pieces.shape[1] + own), pieces.shape[1])
+        pieces += [np.bincount(own, minlength=pieces.shape[1]), np.bincount(own, target[document], pieces.shape[1])]
+    return words, pieces
+
+
+def _known(hashes: np.ndarray, counts: np.ndarray, toxic_share: float) -> tuple[Vocabulary, np.ndarray]:
     """What is frequent or speaks for toxicity, and how much it does: how far
     the toxic documents that hold it exceed what chance would give."""
-    order = np.lexsort((document, hashes))
-    hashes, document = hashes[order], document[order]
-    new = np.r_[True, (hashes[1:] != hashes[:-1]) | (document[1:] != document[:-1])]
-    known, place = np.unique(hashes[new], return_inverse=True)
-    toxic, holders = np.bincount(place, target[document[new]]), np.bincount(place)
-    expected = holders * target.mean()
+    holders, toxic = counts
+    expected = holders * toxic_share
     evidence = np.log1p(np.maximum((toxic - expected) / np.sqrt(expected + 1) - 3, 0))
     kept = (evidence > 0) | (holders >= min(_OFTEN, holders.max()))
-    return Vocabulary(known[kept]), evidence[kept]
+    return Vocabulary(hashes[kept]), evidence[kept]
 
 
-def _train(texts: pa.Array, target: np.ndarray) -> ToxicityModel:
+def _train(texts: pa.Array, target: np.ndarray) -> ToxicityModel | None:
     random = np.random.default_rng(0)
-    block = next(blocks(texts, 1 << 40))
-    t = tokens(block)
-    document = np.repeat(np.arange(len(target)), np.diff(t.bounds))
+    t = _all_tokens(texts)
+    if not len(t.word):
+        return None
     n_pieces = np.diff(np.r_[t.starts, len(t.pieces)])
-    each = np.repeat(t.starts[t.word], n_pieces[t.word]) + _counted(n_pieces[t.word])
-    words, word_evidence = _known(t.hashes[t.word], document, target)
-    pieces, piece_evidence = _known(t.pieces[each], np.repeat(document, n_pieces[t.word]), target)
+    distinct_pieces, piece = np.unique(t.pieces, return_inverse=True)
+    word_holders, piece_holders = _holders(t, n_pieces, piece, target)
+    words, word_evidence = _known(t.hashes, word_holders, target.mean())
+    pieces, piece_evidence = _known(distinct_pieces, piece_holders, target.mean())
 
     # The vectors begin with what the counts tell, so that few labels suffice.
     p = initial_parameters(2 * _SIZE, _HIDDEN, random)
