@@ -28,6 +28,7 @@ TABLES = [
     "ticket_docs",
     "recommendation_docs",
     "review_docs",
+    "review_change_docs",
     "search_docs",
     "comic_characters",
     "topic_messages",

@@ -55,6 +55,11 @@ CASES = {
     "character_table_snapshot": (characters.character_table_snapshot, sql.CHARACTER_ROWS_SQL),
     "topic_distinct_messages": (messaging.topic_distinct_messages, sql.TOPIC_DISTINCT_MESSAGES_SQL),
     "stream_sync_event_logs": (messaging.stream_sync_event_logs, sql.SYNC_EVENT_LOGS_SQL),
+    "visits_from_events": (jobs.visits_from_events, sql.VISITS_FROM_EVENTS_SQL),
+    "user_retention_by_cohort": (jobs.user_retention_by_cohort, sql.USER_RETENTION_BY_COHORT_SQL),
+    "ticket_status_history": (jobs.ticket_status_history, sql.TICKET_STATUS_HISTORY_SQL),
+    "user_overview": (jobs.user_overview, sql.USER_OVERVIEW_SQL),
+    "reject_backlog_age": (jobs.reject_backlog_age, sql.REJECT_BACKLOG_AGE_SQL),
     "late_arrivals_missed": (jobs.late_arrivals_missed, sql.LATE_ARRIVALS_MISSED_SQL),
 }
 

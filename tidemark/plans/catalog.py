@@ -47,3 +47,12 @@ def register_version(
     parts = [f"SELECT {none} WHERE false", *(f"SELECT {names} FROM parquet.`{folder}`" for folder in folders)]
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(parts)}")
     return spark.table(name)
+
+
+def publish_targets(spark: SparkSession, database: str, tables: dict[str, VersionedTable]) -> None:
+    """Show the newest version of each target in ``tables`` under its name in
+    ``database``, which is created if absent."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for spec in ALL_SPECS:
+        if spec.target in tables:
+            register_version(spark, f"{database}.{spec.target}", tables[spec.target], spec)

@@ -400,3 +400,64 @@ j AS (
 )
 SELECT * FROM j WHERE strict_status <> 'current' OR lookback_status <> 'current'
 """
+
+
+def _checked_sql(target: str, source: str | None = None) -> str:
+    """Every dated document version of ``target``: its columns, and whether it is valid."""
+    collection, _, projection, accept = _TABLES[target]
+    return f"SELECT _id, {projection}, coalesce({accept}, false) AS valid FROM {source or collection} WHERE last_modified IS NOT NULL"
+
+
+VISITS_FROM_EVENTS_SQL = _over(
+    "event_logs",
+    """, e AS (SELECT details->>'ip' AS ip, "timestamp" AS moment, event_type FROM t WHERE details->>'ip' IS NOT NULL),
+    o AS (SELECT *, coalesce(epoch_us(moment) - lag(epoch_us(moment)) OVER (PARTITION BY ip ORDER BY moment) > 1800000000, true)::INT AS opens FROM e),
+    v AS (SELECT *, sum(opens) OVER (PARTITION BY ip ORDER BY moment) AS visit FROM o)
+    SELECT ip, min(moment) AS visit_start, max(moment) AS visit_end, count(*) AS events,
+        count(*) FILTER (event_type = 'purchase') AS purchases
+    FROM v GROUP BY ip, visit""",
+)
+
+USER_RETENTION_BY_COHORT_SQL = _over(
+    "user_sessions",
+    """, c AS (SELECT user_id, date_trunc('month', min(start_time)) AS cohort FROM t GROUP BY user_id),
+    n AS (SELECT cohort, count(*) AS users FROM c GROUP BY cohort)
+    SELECT cohort::DATE AS cohort_month, date_diff('month', cohort, start_time)::INT AS months_later,
+        count(DISTINCT user_id) AS active_users, count(DISTINCT user_id) / any_value(users) AS retention
+    FROM t JOIN c USING (user_id) JOIN n USING (cohort) GROUP BY ALL""",
+)
+
+TICKET_STATUS_HISTORY_SQL = f"""
+    WITH d AS (SELECT * FROM ({_checked_sql('support_tickets')}) WHERE valid
+        QUALIFY row_number() OVER (PARTITION BY ticket_id, last_modified ORDER BY _id DESC) = 1),
+    c AS (SELECT *, (lag(status) OVER w IS DISTINCT FROM status)::INT AS changed FROM d
+        WINDOW w AS (PARTITION BY ticket_id ORDER BY last_modified)),
+    p AS (SELECT *, sum(changed) OVER (PARTITION BY ticket_id ORDER BY last_modified) AS period FROM c),
+    g AS (SELECT ticket_id, any_value(status) AS status, min(last_modified) AS valid_from, count(*) AS versions
+        FROM p GROUP BY ticket_id, period)
+    SELECT ticket_id, status, valid_from,
+        lead(valid_from) OVER (PARTITION BY ticket_id ORDER BY valid_from) AS valid_to, versions FROM g"""
+
+USER_OVERVIEW_SQL = f"""
+    WITH a AS (
+        SELECT user_id, start_time AS moment, 'session' AS kind, NULL AS n FROM ({SYNC_USER_SESSIONS_SQL})
+        UNION ALL SELECT user_id, created_at, 'ticket', NULL FROM ({SYNC_SUPPORT_TICKETS_SQL})
+        UNION ALL SELECT user_id, "timestamp", 'search', NULL FROM ({SYNC_SEARCH_QUERIES_SQL})
+        UNION ALL SELECT user_id, submitted_at, 'review', NULL FROM ({SYNC_MODERATION_QUEUE_SQL})
+        UNION ALL SELECT user_id, NULL, 'list', json_array_length(recommended_products) FROM ({SYNC_RECOMMENDATIONS_SQL}))
+    SELECT user_id, count(*) FILTER (kind = 'session') AS sessions, count(*) FILTER (kind = 'ticket') AS tickets,
+        count(*) FILTER (kind = 'search') AS searches, count(*) FILTER (kind = 'review') AS reviews,
+        max(n)::INT AS recommended_products, min(moment) AS first_seen, max(moment) AS last_seen
+    FROM a GROUP BY user_id"""
+
+_DATED = " UNION ALL ".join(
+    f"SELECT '{source}' AS collection, '{target}' AS target, _id, last_modified, valid FROM ({_checked_sql(target, source)})"
+    for target, source in [*((t, v[0]) for t, v in _TABLES.items()), ("moderation_queue", "review_change_docs")]
+)
+
+REJECT_BACKLOG_AGE_SQL = f"""
+    WITH d AS ({_DATED}),
+    m AS (SELECT target, coalesce(max(last_modified) FILTER (valid), TIMESTAMP '0001-01-01') AS mark FROM d GROUP BY target)
+    SELECT collection, _id, last_modified,
+        (epoch_us(TIMESTAMP '2027-01-01') - epoch_us(last_modified)) / 1e6 AS age_seconds
+    FROM d JOIN m USING (target) WHERE NOT valid AND last_modified > mark"""

@@ -16,9 +16,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.timestamps import arrival_seconds, epoch_seconds, ntz_literal
+from tidemark.functions.timestamps import arrival_seconds, duration_seconds, epoch_seconds, ntz_literal
 from tidemark.operators.marks import EMPTY_MARK
-from tidemark.plans import generate, marts, reports
+from tidemark.plans import catalog, generate, journeys, marts, reports
 from tidemark.plans import replication as rep
 from tidemark.plans import specs
 from tidemark.session import table_path, work_dir
@@ -539,6 +539,81 @@ def recommendation_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.recommendation_freshness(synced(spark, source_dir, specs.USER_RECOMMENDATIONS))
 
 
+# -- journeys -------------------------------------------------------------------
+
+
+def visits_from_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events grouped into visits per client address, 30 idle minutes apart."""
+    return journeys.visits(synced(spark, source_dir, specs.EVENT_LOGS))
+
+
+def user_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users of each starting month who come back in later months."""
+    return journeys.retention(synced(spark, source_dir, specs.USER_SESSIONS))
+
+
+def ticket_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every status of each support ticket with the time it held, which the
+    replicated table overwrites."""
+    docs = read_source(spark, source_dir, specs.SUPPORT_TICKETS)
+    return journeys.status_periods(rep.accepted(rep.checked(docs, specs.SUPPORT_TICKETS)))
+
+
+def user_overview(spark: SparkSession, source_dir: str, database: str = "tidemark_targets") -> DataFrame:
+    """One row per user over five targets, which are synced, published under
+    their names in ``database`` and read by name."""
+    root = work_dir(spark, "user_overview")
+    names = [target for target, _, _ in journeys.ACTIVITIES] + ["user_recommendations"]
+    used = [s for s in specs.ALL_SPECS if s.target in names]
+    tables = {s.target: VersionedTable(spark, f"{root}/{s.target}") for s in used}
+    sync_all(spark, {s.collection: read_source(spark, source_dir, s) for s in used}, tables)
+    catalog.publish_targets(spark, database, tables)
+    return journeys.user_overview({name: spark.table(f"{database}.{name}") for name in names})
+
+
+# -- upkeep ---------------------------------------------------------------------
+
+#: The reviews' changes after their first export.
+REVIEW_CHANGES = "review_change_docs"
+
+
+def reject_backlog_age(spark: SparkSession, source_dir: str, as_of: dt.datetime = dt.datetime(2027, 1, 1)) -> DataFrame:
+    """Rejected document versions that are newer than their target's mark, so
+    that every sync reads them again, with their age in seconds at ``as_of``."""
+    parts = []
+    for spec in specs.ALL_SPECS:
+        sources = [spec.collection] + [REVIEW_CHANGES] * (spec is specs.MODERATION_QUEUE)
+        checked = [rep.checked(rep.read_collection(spark, table_path(source_dir, s), spec), spec) for s in sources]
+        valid = reduce(DataFrame.unionByName, [rep.accepted(c).select(spec.cursor) for c in checked])
+        mark = valid.agg(F.coalesce(F.max(spec.cursor), ntz_literal(EMPTY_MARK))).scalar()
+        for source, rows in zip(sources, checked):
+            parts.append(rep.rejected(rows, spec).withColumn("collection", F.lit(source)).where(F.col("last_modified") > mark))
+    age = duration_seconds(F.col("last_modified"), ntz_literal(as_of))
+    return reduce(DataFrame.unionByName, parts).select("collection", "_id", "last_modified", age.alias("age_seconds"))
+
+
+def prune_old_versions(spark: SparkSession, source_dir: str, kept_runs: int = 3) -> DataFrame:
+    """Daily review syncs, after which all storage is removed that the states
+    after the last ``kept_runs`` runs don't need; returns what those hold."""
+    spec = specs.MODERATION_QUEUE
+    table = VersionedTable(spark, work_dir(spark, "pruned_reviews"))
+    rep.sync_collection(read_source(spark, source_dir, spec), spec, table)
+    first_run = dt.datetime(2026, 12, 28)
+    states = [(first_run, table.head())]
+    changes = rep.read_collection(spark, table_path(source_dir, REVIEW_CHANGES), spec)
+    for run_at in [first_run + dt.timedelta(days=d) for d in range(1, 5)]:
+        replay_syncs(changes, spec, table, [run_at])
+        states.append((run_at, table.head()))
+    states = states[-kept_runs:]
+    table.prune([version for _, version in states if version])
+    held = []
+    for run_at, version in states:
+        rows = table.read("target", spec.target_ddl, at=version) if version else spark.createDataFrame([], spec.target_ddl)
+        mark = F.coalesce(F.max(spec.cursor), ntz_literal(EMPTY_MARK))
+        held.append(rows.agg(F.count("*").alias("row_count"), mark.alias("high_water_mark")).select(ntz_literal(run_at).alias("run_at"), "*"))
+    return reduce(DataFrame.unionByName, held)
+
+
 # -- sample data ----------------------------------------------------------------
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.functions.timestamps import ntz_literal
-from tidemark.sinks.paths import path_exists
+from tidemark.sinks.paths import path_exists, remove_unused
 
 LOG_SCHEMA = (
     "version long, path string, parts map<string,string>, high_water_mark timestamp_ntz, "
@@ -84,6 +84,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
         self._last_commit: Version | None = None
+        self._begun: list[str] = []
 
     def head(self) -> Version | None:
         """The newest committed version, or None before the first commit.
@@ -115,7 +116,9 @@ class VersionedTable:
         writes into a half-written folder."""
         head = head if head is not None else self.head()
         version = 1 if head is None else head.version + 1
-        return version, f"{self.root}/v{version:010d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/v{version:010d}-{uuid.uuid4().hex[:8]}"
+        self._begun.append(path)
+        return version, path
 
     def commit(
         self,
@@ -158,6 +161,18 @@ class VersionedTable:
         published = self.history().where(F.col("stream").eqNullSafe(F.lit(stream)) & (F.col("batch_id") >= batch_id))
         return bool(published.limit(1).count())
 
+    def prune(self, keep: list[Version], parts: tuple[str, ...] = ("target", "rejects")) -> None:
+        """Remove what the versions in ``keep`` and the newest one don't need:
+        older data, staged rows and the leftovers of stopped runs.
+
+        Only folders that this object began are touched.  Versions that are
+        not kept stay in the log but can't be read any more."""
+        head = self.head()
+        kept = [*keep, head] if head else keep
+        used = {folder for version in kept for part in parts for folder in version.part_paths(part)}
+        for folder in self._begun:
+            remove_unused(self.spark, folder, used)
+
     def history(self) -> DataFrame:
         """All committed versions, oldest first."""
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).orderBy("version")
