@@ -402,7 +402,7 @@ SELECT * FROM j WHERE strict_status <> 'current' OR lookback_status <> 'current'
 """
 
 
-def _checked_sql(target: str, source: str | None = None) -> str:
+def checked_sql(target: str, source: str | None = None) -> str:
     """Every dated document version of ``target``: its columns, and whether it is valid."""
     collection, _, projection, accept = _TABLES[target]
     return f"SELECT _id, {projection}, coalesce({accept}, false) AS valid FROM {source or collection} WHERE last_modified IS NOT NULL"
@@ -428,7 +428,7 @@ USER_RETENTION_BY_COHORT_SQL = _over(
 )
 
 TICKET_STATUS_HISTORY_SQL = f"""
-    WITH d AS (SELECT * FROM ({_checked_sql('support_tickets')}) WHERE valid
+    WITH d AS (SELECT * FROM ({checked_sql('support_tickets')}) WHERE valid
         QUALIFY row_number() OVER (PARTITION BY ticket_id, last_modified ORDER BY _id DESC) = 1),
     c AS (SELECT *, (lag(status) OVER w IS DISTINCT FROM status)::INT AS changed FROM d
         WINDOW w AS (PARTITION BY ticket_id ORDER BY last_modified)),
@@ -451,7 +451,7 @@ USER_OVERVIEW_SQL = f"""
     FROM a GROUP BY user_id"""
 
 _DATED = " UNION ALL ".join(
-    f"SELECT '{source}' AS collection, '{target}' AS target, _id, last_modified, valid FROM ({_checked_sql(target, source)})"
+    f"SELECT '{source}' AS collection, '{target}' AS target, _id, last_modified, valid FROM ({checked_sql(target, source)})"
     for target, source in [*((t, v[0]) for t, v in _TABLES.items()), ("moderation_queue", "review_change_docs")]
 )
 
