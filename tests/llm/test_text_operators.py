@@ -93,6 +93,14 @@ def test_main_text_of_made_up_pages():
     assert [main_text.extract_text(x) for x in (None, "", "<p></p>", "plain")] == ["", "", "", "plain"]
 
 
+def test_teasers_marked_as_articles_are_not_the_main_text():
+    # A made-up page.
+    body = [f"{PROSE}{k}" for k in range(5)]
+    cards = "".join(f"<article><h3><a href={k}>Another story {k}</a></h3><p>Read on</article>" for k in range(4))
+    page = f"<body><div>{''.join(f'<p>{x}</p>' for x in body)}</div><nav>n</nav><nav>n</nav><nav>n</nav>{cards}</body>"
+    assert main_text.extract_text(page) == "\n".join(body)
+
+
 def test_network_gradients_equal_differences():
     random = np.random.default_rng(1)
     p = {name: value.astype(float) for name, value in attention_gru.initial_parameters(5, 4, random).items()}

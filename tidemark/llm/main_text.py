@@ -4,7 +4,8 @@ Markup is stripped into lines, one per block of the page.  Over these lines,
 the amount of text in a sliding window rises steeply where the article
 begins and falls to nothing where it ends; what lies between is kept.  Parts
 that the page itself marks as menus, adverts, comments and the like count as
-empty lines and are never kept.
+empty lines and are never kept.  Elements that mark the main content bound it
+if they hold most of the text; teasers of other articles don't.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tidemark.session import table_path
 
-#: Lines that a window sums up, and the characters that make a surge.  Inside
-#: an element that marks the main content, any text is one.
+#: Lines that a window sums up, and the characters that make a surge.  Where
+#: marked elements hold most of the text, any text in them is one.
 WINDOW = 3
 SURGE = 40
 
@@ -60,7 +61,9 @@ _HEADER_WORDS = {"header", "masthead"}
 def extract_text(page: str | None) -> str:
     """The main text, one line per block; empty if there is none."""
     lines = _lines(page or "")
-    if any(inside for _, _, inside in lines):
+    unlinked = [max(0, len(text) - linked) for text, linked, _ in lines]
+    marked = sum(size for size, (_, _, inside) in zip(unlinked, lines, strict=True) if inside)
+    if any(inside for _, _, inside in lines) and 2 * marked >= sum(unlinked):
         sizes = [len(text) if inside else 0 for text, _, inside in lines]
         lines = [(text if inside else "", linked, inside) for text, linked, inside in lines]
         surge = 1
