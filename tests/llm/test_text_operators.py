@@ -101,6 +101,24 @@ def test_teasers_marked_as_articles_are_not_the_main_text():
     assert main_text.extract_text(page) == "\n".join(body)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form id=aspnetForm><div>{}</div></form>",
+        '<div class="content-sidebar-wrap"><article>{}</article><div class="sidebar">More</div></div>',
+        '<div class="content-sidebar-wrap"><div>{}</div></div>',
+        '<article class="post category-social">{}</article>',
+        '<main><div class="social-page">{}</div></main>',
+        '<div>{}</div><section id="comments"><article class="comment"><p>' + PROSE * 9 + "</article></section>",
+        '<article>{}</article><div class="cookie-notice">' + PROSE * 5 + "</div>",
+    ],
+)
+def test_elements_around_the_article_are_kept_whatever_their_names(page):
+    # Made-up pages.
+    page = f"<body><nav><a href=x>Home</a></nav>{page.format(f'<p>{PROSE}<p>{PROSE}2')}<footer>{PROSE}</footer></body>"
+    assert main_text.extract_text(page) == f"{PROSE.strip()}\n{PROSE}2"
+
+
 def test_network_gradients_equal_differences():
     random = np.random.default_rng(1)
     p = {name: value.astype(float) for name, value in attention_gru.initial_parameters(5, 4, random).items()}

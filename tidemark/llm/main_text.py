@@ -56,6 +56,10 @@ _FURNITURE_WORDS = set(
     " related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 _HEADER_WORDS = {"header", "masthead"}
+#: Of these, the words for what readers write, often more than the article.
+_COMMENT_WORDS = set("comment comments disqus replies".split())
+#: Elements that don't surround the article, unless their end tag is missing.
+_NEVER_AROUND = _FURNITURE - {"form"} | {"header"}
 
 
 def extract_text(page: str | None) -> str:
@@ -91,6 +95,8 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
     parts: list[str] = []
     linked = main = links = depth = at = 0
     skipped = None
+    tokens = list(_TOKEN.finditer(page))
+    outline = _Outline(page, tokens)
 
     def end_line() -> None:
         nonlocal linked
@@ -100,7 +106,7 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
         parts.clear()
         linked = 0
 
-    for token in _TOKEN.finditer(page):
+    for k, token in enumerate(tokens):
         if token.start() > at and not skipped:
             text = html.unescape(page[at : token.start()])
             parts.append(text)
@@ -126,26 +132,100 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
             parts.append(" ")
         if name == "a":
             links = 0 if closing else 1
-        elif name in _MAIN and not (not closing and _is_furniture(name, token["attributes"], main)):
-            main = max(0, main + (-1 if closing else 1))
-        elif not closing and name not in _EMPTY and _is_furniture(name, token["attributes"], main):
+        elif not closing and name not in _EMPTY and _is_furniture(name, token["attributes"], main) and not outline.surrounds_article(k):
             end_line()
             lines.append(("", 0, False))
             skipped, depth = name, 1
+        elif name in _MAIN:
+            main = max(0, main + (-1 if closing else 1))
     if not skipped:
         parts.append(html.unescape(page[at:]))
     end_line()
     return lines
 
 
+class _Outline:
+    """Where the elements of a page end, and how much text is in them."""
+
+    def __init__(self, page: str, tokens: list[re.Match]):
+        self._tokens = tokens
+        self._ends = self._find_ends()
+        #: Characters before each tag, but for those in links, menus and the like.
+        self._before = [0]
+        mains, articles = [], []
+        at = size = links = skipped = 0
+        for k, token in enumerate(tokens):
+            if k >= skipped and not links:
+                size += len(page[at : token.start()].strip())
+            self._before.append(size)
+            at = token.end()
+            name = (token["name"] or "").lower()
+            if name == "a":
+                links = not token["end"]
+            elif token["end"] or k < skipped:
+                continue
+            elif name in _NEVER_AROUND:
+                skipped = self._ends[k] if self._ends[k] < len(tokens) else skipped
+            elif name == "main":
+                mains.append(k)
+            elif name == "article" and not _names(token["attributes"]) & _COMMENT_WORDS:
+                articles.append(k)
+        self._total = size + (0 if links else len(page[at:].strip()))
+        self._before.append(self._total)
+        self._marked = mains + (articles if len(articles) == 1 else [])
+
+    def _find_ends(self) -> list[int]:
+        """For each start tag, the place of the tag that ends its element."""
+        ends = [len(self._tokens)] * len(self._tokens)
+        open_tags: dict[str, list[int]] = {}
+        open_ended = None
+        for k, token in enumerate(self._tokens):
+            name = (token["name"] or "").lower()
+            if not name or name in _EMPTY:
+                continue
+            if open_ended is not None and name not in _INLINE:
+                ends[open_ended], open_ended = k, None
+            if name in _OPEN_ENDED:
+                open_ended = None if token["end"] else k
+            elif token["attributes"].endswith("/"):
+                continue
+            elif not token["end"]:
+                open_tags.setdefault(name, []).append(k)
+            elif open_tags.get(name):
+                ends[open_tags[name].pop()] = k
+        return ends
+
+    def surrounds_article(self, k: int) -> bool:
+        """Whether the element that begins at tag ``k`` holds the article, or
+        most of the page's text, whatever its name says."""
+        token, end = self._tokens[k], self._ends[k]
+        if any(k < marked < end for marked in self._marked):
+            return True
+        if token["name"].lower() in _NEVER_AROUND and end < len(self._tokens):
+            return False
+        own = self._before[end + 1] - self._before[k + 1]
+        rest = self._total - own
+        if _names(token["attributes"]) & _COMMENT_WORDS:
+            return own > 0 and rest < SURGE
+        # A long notice beside a short article is still a notice.
+        beside = any(marked > end or self._ends[marked] < k for marked in self._marked)
+        return own > (9 * rest if beside else rest)
+
+
+def _names(attributes: str) -> set[str]:
+    """The words in an element's class and id."""
+    return {word.lower() for names in _NAMES.findall(attributes) for word in _WORDS.findall(names)}
+
+
 def _is_furniture(name: str, attributes: str, main: int) -> bool:
-    """Whether an element holds something else than the article.  A header
-    inside of the article is part of it."""
+    """Whether an element seems to hold something else than the article.  A
+    header inside of the article is part of it, and what is marked as main
+    content is not judged by its names."""
     if name in _FURNITURE or (name == "header" and not main):
         return True
     if not attributes or name in ("html", "body"):
         return False
-    words = {word.lower() for names in _NAMES.findall(attributes) for word in _WORDS.findall(names)}
+    words = set() if name in _MAIN else _names(attributes)
     return bool(words & _FURNITURE_WORDS) or (not main and bool(words & _HEADER_WORDS)) or bool(_HIDDEN.search(attributes))
 
 
