@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tidemark.llm import attention_gru, line_rules, main_text, mixing, packing, quality, sharding, toxicity
+from tidemark.llm import attention_gru, line_rules, main_text, mixing, packing, quality, sharding, tokens, toxicity
+from tidemark.llm.words import blocks
 
 PROSE = "The river ran past the old mill and nobody in the village could say when it was built. "
 # Made-up texts: prose, repeated and odd rows.
@@ -21,7 +22,6 @@ def docs(spark):
 
 def test_packing_is_an_exact_round_trip(docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack_documents(docs.where("doc_id <> 3")).collect()
     for key, text, _ in ROWS:
         if key in (1, 2, 5, 6):
@@ -34,6 +34,16 @@ def test_packing_is_an_exact_round_trip(docs):
     assert len({r.sequence_id for r in pieces}) == len(pieces)
 
 
+def test_end_of_text_is_one_token():
+    # Made-up texts; the first two hold the token only when joined.
+    end = tokens.END_OF_TEXT
+    texts = ["a <|endof", "text|> b", end, f"{end}{end} {end}", f"a   {end}  b\n{end}\n\n c{end}", f" {end}", f"it's {end}é  {end} 漢 ", "the end of it"]
+    (block,) = blocks(pa.array(texts))
+    ids, bounds = tokens.block_tokenizer(tokens.default_ranks()).encode(block)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
+
+
 def test_line_counts_equal_brute_force(spark):
     texts = [None, "", " ", "a b c a b c", "a\na\n\na b\n a", "x#| & é", PROSE * 9, "w " * 90, *(" ".join(map(str, np.random.default_rng(k).integers(0, 4, 60))) for k in range(9))]
     found = line_rules.clean_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()

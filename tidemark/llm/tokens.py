@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +19,9 @@ from tidemark.llm.words import Block, SpanHashes
 
 #: How the vocabulary's texts are split before merges apply.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Is always a token of its own; its id follows the greatest rank.
+END_OF_TEXT = "<|endoftext|>"
+_END_OF_TEXT = re.compile(re.escape(END_OF_TEXT.encode()))
 
 #: First bytes of characters that are surely not white space.
 _BYTES = np.arange(256)
@@ -35,7 +39,8 @@ class BlockTokenizer:
     def __init__(self, path: str):
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        special = {END_OF_TEXT: max(ranks.values()) + 1}
+        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self._widths = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             self._widths[rank] = len(token)
@@ -52,6 +57,10 @@ class BlockTokenizer:
         data = block.data
         cut = np.zeros(len(data) + 1, bool)
         cut[1 : len(data) - 1] = (data[1:-1] == 0x20) & _SOLID[data[2:]]
+        special = _special_spans(block)
+        # White space before such a token stays together, as at a text's end.
+        cut[np.maximum(special[:, 0] - 1, 0)] = False
+        cut[special] = True
         cut[block.offsets] = True
         start = np.flatnonzero(cut)
         start, end = start[:-1], start[1:]
@@ -98,7 +107,7 @@ class BlockTokenizer:
         bounds = np.searchsorted(np.cumsum(self._widths[ids]), np.cumsum((end - start)[joint])) + 1
         parts = np.zeros(len(start), np.int64)
         parts[joint] = np.diff(np.r_[0, bounds])
-        alone = [np.array(self._encoding.encode_ordinary(raw[a:b].decode()), np.uint32) for a, b in zip(start[~joint], end[~joint], strict=True)]
+        alone = [np.array(self._encoding.encode(raw[a:b].decode(), allowed_special="all"), np.uint32) for a, b in zip(start[~joint], end[~joint], strict=True)]
         parts[~joint] = [len(x) for x in alone]
         bounds = np.r_[0, np.cumsum(parts)]
         out = np.empty(bounds[-1], np.uint32)
@@ -108,6 +117,13 @@ class BlockTokenizer:
         return out, bounds
 
 
+def _special_spans(block: Block) -> np.ndarray:
+    """Start and end of every ``END_OF_TEXT`` that lies within one text."""
+    spans = np.array([found.span() for found in _END_OF_TEXT.finditer(block.data)], np.int64).reshape(-1, 2)
+    first, last = np.searchsorted(block.offsets, spans - [0, 1], "right").T
+    return spans[first == last]
+
+
 @lru_cache(maxsize=2)
 def block_tokenizer(path: str) -> BlockTokenizer:
     """One tokenizer per file and worker process."""
