@@ -45,6 +45,13 @@ def test_odd_rows(spark):
     assert nd.near_duplicates(docs.where("doc_id = 9")).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_on_their_own(spark):
+    # Made-up texts: two sources that number their own documents.
+    rows = [(5, "a b c d e f"), (5, "u v w x y z"), (2, "a b c d e f"), (3, "U v w x y z"), (7, "k l m"), (7, "n o p"), (7, "n o p"), (8, None), (8, "q r s")]
+    found = nd.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text or "") for r in found) == [(2, "a b c d e f"), (3, "U v w x y z"), (7, "k l m"), (7, "n o p"), (8, ""), (8, "q r s")]
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(k + 1, k) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(7, 7), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()

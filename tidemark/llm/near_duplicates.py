@@ -90,14 +90,29 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest id.
 
-    Documents without text and rows without an id stay.  Of rows that repeat
-    an id, one stays.
+    Documents without text and rows without an id stay.  Rows that repeat an
+    id with another text are documents of their own, which come after all
+    others of their group.  Of rows that repeat both, one stays.
     """
-    groups = near_duplicates(docs, shingle_words, percent)
-    kept = groups.where("kept and doc_id is not null").select(F.col("doc_id").alias("kept_id")).distinct()
-    turn = F.row_number().over(Window.partitionBy("kept_id").orderBy("kept_id"))
-    single = docs.join(kept, docs["doc_id"].cast("long") == kept["kept_id"]).withColumn("turn", turn).where("turn = 1")
-    return single.select(*[docs[c] for c in docs.columns]).union(docs.where("doc_id is null"))
+    keyed = _with_row_keys(docs)
+    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words, percent)
+    kept = groups.where("kept and doc_id is not null").select(F.col("doc_id").alias("kept_key")).distinct()
+    turn = F.row_number().over(Window.partitionBy("kept_key").orderBy("kept_key"))
+    single = keyed.join(kept, F.col("row_key") == F.col("kept_key")).withColumn("turn", turn).where("turn = 1")
+    return single.select(*docs.columns).union(docs.where("doc_id is null"))
+
+
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``: the id, or where an id has several texts, a
+    hash of both beyond any usual id."""
+    doc_id, text = F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit(""))
+    texts = docs.where("doc_id is not null").select(doc_id.alias("repeated_id"), F.xxhash64(text).alias("text_hash"))
+    repeated = texts.groupBy("repeated_id").agg(F.min("text_hash").alias("least"), F.max("text_hash").alias("greatest")).where("least < greatest").select("repeated_id")
+    if repeated.isEmpty():
+        return docs.withColumn("row_key", doc_id)
+    hashed = F.shiftrightunsigned(F.xxhash64(doc_id, text), 2) + F.lit(1 << 62)
+    keyed = docs.join(repeated, doc_id == F.col("repeated_id"), "left")
+    return keyed.withColumn("row_key", F.when(F.col("repeated_id").isNotNull(), hashed).otherwise(doc_id)).drop("repeated_id")
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
