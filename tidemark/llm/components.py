@@ -14,9 +14,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates large-star and small-star steps until the links no longer
     change.  Both steps attach a node's neighbours to the smallest of them
-    through an aggregate and a join, so a node with very many links is never
-    gathered in one place, and the number of links never grows.  Nulls and
-    links from a node to itself are ignored; no links give no rows.
+    through an aggregate and a join whose two sides are shuffled for it alone,
+    so that adaptive execution can split a node with very many links over
+    several tasks.  The number of links never grows.  Nulls and links from a
+    node to itself are ignored; no links give no rows.
     """
     links, state = _written(_ordered(links))
     before = None
@@ -36,16 +37,22 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Attach the larger neighbours of every node to its smallest neighbour."""
     both = links.union(links.select("b", "a"))
     smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
-    return both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+    return both.where("b > a").join(_shuffled_anew(smallest), "a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach every node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("a").agg(F.min("b").alias("root"))
-    moved = links.join(smallest, "a").where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
+    moved = links.join(_shuffled_anew(smallest), "a").where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
     return moved.union(smallest).distinct()
 
 
+def _shuffled_anew(smallest: DataFrame) -> DataFrame:
+    """``smallest`` with its key computed again.  Spark would join the aggregate
+    where it lies, and can split a join only if both sides were shuffled for it."""
+    return smallest.select((F.col("a") + F.lit(0)).alias("a"), "root")
+
+
 def _written(links: DataFrame) -> tuple[DataFrame, dict]:
     """The links, stored, and figures that are equal only for equal links (but
     for hash collisions), taken while writing."""
