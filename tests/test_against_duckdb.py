@@ -56,6 +56,7 @@ CASES = {
     "topic_distinct_messages": (messaging.topic_distinct_messages, sql.TOPIC_DISTINCT_MESSAGES_SQL),
     "stream_sync_event_logs": (messaging.stream_sync_event_logs, sql.SYNC_EVENT_LOGS_SQL),
     "visits_from_events": (jobs.visits_from_events, sql.VISITS_FROM_EVENTS_SQL),
+    "search_session_attribution": (jobs.search_session_attribution, sql.SEARCH_SESSION_ATTRIBUTION_SQL),
     "user_retention_by_cohort": (jobs.user_retention_by_cohort, sql.USER_RETENTION_BY_COHORT_SQL),
     "ticket_status_history": (jobs.ticket_status_history, sql.TICKET_STATUS_HISTORY_SQL),
     "user_overview": (jobs.user_overview, sql.USER_OVERVIEW_SQL),

@@ -418,6 +418,12 @@ VISITS_FROM_EVENTS_SQL = _over(
     FROM v GROUP BY ip, visit""",
 )
 
+SEARCH_SESSION_ATTRIBUTION_SQL = f"""
+    SELECT query_id, q.user_id, "timestamp" AS searched_at, max_by(session_id, (start_time, session_id)) AS session_id
+    FROM ({SYNC_SEARCH_QUERIES_SQL}) q LEFT JOIN ({SYNC_USER_SESSIONS_SQL}) s
+        ON s.user_id = q.user_id AND "timestamp" BETWEEN start_time AND end_time
+    GROUP BY ALL"""
+
 USER_RETENTION_BY_COHORT_SQL = _over(
     "user_sessions",
     """, c AS (SELECT user_id, date_trunc('month', min(start_time)) AS cohort FROM t GROUP BY user_id),

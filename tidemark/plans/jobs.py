@@ -547,6 +547,12 @@ def visits_from_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return journeys.visits(synced(spark, source_dir, specs.EVENT_LOGS))
 
 
+def search_session_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each search with the session during which it was made, to analyse
+    searches per visit."""
+    return journeys.search_sessions(synced(spark, source_dir, specs.SEARCH_QUERIES), synced(spark, source_dir, specs.USER_SESSIONS))
+
+
 def user_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     """Users of each starting month who come back in later months."""
     return journeys.retention(synced(spark, source_dir, specs.USER_SESSIONS))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import duration_micros, ntz_literal
+from tidemark.operators.intervals import latest_open
 from tidemark.plans.reports import DETAILS
 
 VISIT_GAP_MINUTES = 30
@@ -52,6 +53,15 @@ def visits(events: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame
     )
 
 
+def search_sessions(searches: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each search with the session of its user that was open at the time, null
+    if none was.  Of several the one that started last counts."""
+    asked = searches.select(F.col("user_id").alias("key"), F.col("query_id").alias("moment_id"), F.col("timestamp").alias("at"))
+    held = sessions.select(F.col("user_id").alias("key"), F.col("session_id").alias("interval_id"), F.col("start_time").alias("start"), F.col("end_time").alias("end"))
+    found = latest_open(asked, held).select(F.col("moment_id").alias("query_id"), F.col("interval_id").alias("session_id"))
+    return searches.select("query_id", "user_id", F.col("timestamp").alias("searched_at")).join(found, "query_id", "left")
+
+
 def _month(time: str) -> Column:
     return F.trunc(F.col(time).cast("date"), "month")
 

@@ -108,9 +108,13 @@ class SyncResult:
     version: int | None
     high_water_mark: dt.datetime | None
     candidates: int
+    #: Valid documents; with ``rejected`` they add up to ``candidates``.
     accepted: int
     rejected: int
     published: bool
+    #: Valid documents that could change the target: all of them, but for a
+    #: trailing interval read again, which mostly holds what the target has.
+    changed: int = 0
 
 
 def sync_collection(
@@ -149,8 +153,8 @@ def sync_collection(
     )
     write_part(observed, staged_path)
     counts = seen.get
-    n_rows, n_ok = counts["n"], counts["ok"]
-    n_bad = n_rows - n_ok
+    n_rows, n_valid = counts["n"], counts["ok"]
+    n_ok, n_bad = n_valid, n_rows - n_valid
     if strict and n_bad:
         raise ConstraintViolation(f"{spec.collection}: {n_bad} rows break table constraints")
 
@@ -162,7 +166,7 @@ def sync_collection(
     if n_ok == 0:
         unseen = n_bad and new_rejects.join(previous_rejects, REJECT_KEYS, "left_anti").limit(1).count()
         if not unseen:
-            return SyncResult(spec.target, head.version if head else None, mark, n_rows, 0, n_bad, False)
+            return SyncResult(spec.target, head.version if head else None, mark, n_rows, n_valid, n_bad, False)
 
     kept: dict[str, str] = {}
     new_mark = max([m for m in (mark, counts["mark"]) if m is not None], default=None)
@@ -193,7 +197,7 @@ def sync_collection(
         write_part(new_rejects, f"{path}/rejects")
 
     table.commit(version, path, new_mark, row_count, parts=kept)
-    return SyncResult(spec.target, version, new_mark, n_rows, n_ok, n_bad, True)
+    return SyncResult(spec.target, version, new_mark, n_rows, n_valid, n_bad, True, n_ok)
 
 
 def _without_known_rows(
