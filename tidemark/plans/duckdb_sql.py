@@ -389,6 +389,14 @@ def _status(col: str) -> str:
 
 _BEFORE_LAST_RUN = "CAST(('0x' || substr(_id, 1, 8)) AS BIGINT) < epoch(TIMESTAMP '2027-01-01 00:00:00')"
 
+_CHARACTER_COLUMNS = ["id", "PageID", "Name", "Universe", "URL", "Identity", "Gender", "Marital", "Teams", "Weight", "Creators"]
+TOPIC_TO_CHARACTER_TABLE_SQL = f"""
+WITH m AS (SELECT *, try(decode(value)) AS text FROM topic_messages WHERE octet_length(value) > 0)
+SELECT {', '.join(f"text->>'$.{c}' AS {c}" for c in _CHARACTER_COLUMNS)}
+FROM m WHERE CASE WHEN json_valid(text) THEN json_type(text) = 'OBJECT' AND text->>'$.id' IS NOT NULL END
+QUALIFY row_number() OVER (PARTITION BY text->>'$.id' ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+"""
+
 LATE_ARRIVALS_MISSED_SQL = f"""
 WITH n AS (SELECT session_id, last_modified AS newest FROM ({synced_sql('user_sessions', extra_filter=_BEFORE_LAST_RUN)})),
 s AS (SELECT session_id, last_modified AS strict FROM ({SESSIONS_AFTER_MONTHLY_SYNCS_SQL})),

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import specs
 from tidemark.session import work_dir
+from tidemark.sinks.keyed import create_database
 from tidemark.sinks.versioned import VersionedTable
 from tidemark.sources.topics import Topic
 from tidemark.streaming import sync as stream_sync
 from tidemark.streaming import topics as streams
+from tidemark.streaming.characters import keep_characters
 
 TOPIC = "topic_messages"
 
@@ -59,6 +61,13 @@ def topic_distinct_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def topic_to_character_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each character's latest message as a row; unreadable messages are set aside."""
+    root = work_dir(spark, "characters")
+    database = create_database(spark, f"characters_{root[-12:]}", f"{root}/tables")
+    return keep_characters(spark, exported_topic(source_dir), f"{database}.characters", f"{root}/checkpoint")
+
+
 def stream_sync_event_logs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep ``event_logs`` current from the event documents read as a stream."""
     spec = specs.EVENT_LOGS
