@@ -55,6 +55,7 @@ CASES = {
     "character_table_snapshot": (characters.character_table_snapshot, sql.CHARACTER_ROWS_SQL),
     "topic_distinct_messages": (messaging.topic_distinct_messages, sql.TOPIC_DISTINCT_MESSAGES_SQL),
     "topic_to_character_table": (messaging.topic_to_character_table, sql.TOPIC_TO_CHARACTER_TABLE_SQL),
+    "live_daily_visits": (messaging.live_daily_visits, sql.LIVE_DAILY_VISITS_SQL),
     "stream_sync_event_logs": (messaging.stream_sync_event_logs, sql.SYNC_EVENT_LOGS_SQL),
     "visits_from_events": (jobs.visits_from_events, sql.VISITS_FROM_EVENTS_SQL),
     "search_session_attribution": (jobs.search_session_attribution, sql.SEARCH_SESSION_ATTRIBUTION_SQL),

@@ -426,6 +426,15 @@ VISITS_FROM_EVENTS_SQL = _over(
     FROM v GROUP BY ip, visit""",
 )
 
+LIVE_DAILY_VISITS_SQL = f"""
+    WITH e AS (SELECT *, details->>'ip' AS ip, "timestamp" AS moment FROM ({checked_sql('event_logs')})
+        WHERE valid AND details->>'ip' IS NOT NULL QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY _id) = 1),
+    f AS (SELECT *, ('0x' || substr(_id, 1, 8))::BIGINT * 1000000 - epoch_us(moment) > 86400000000 AS late FROM e),
+    o AS (SELECT *, NOT late AND coalesce(epoch_us(moment) - lag(epoch_us(moment)) OVER (PARTITION BY ip, late ORDER BY moment) > 1800000000, true) AS opens FROM f)
+    SELECT moment::DATE AS day, count(*) FILTER (opens) AS visits, count(*) FILTER (NOT late) AS events,
+        count(*) FILTER (late) AS late_events
+    FROM o GROUP BY day"""
+
 SEARCH_SESSION_ATTRIBUTION_SQL = f"""
     SELECT query_id, q.user_id, "timestamp" AS searched_at, max_by(session_id, (start_time, session_id)) AS session_id
     FROM ({SYNC_SEARCH_QUERIES_SQL}) q LEFT JOIN ({SYNC_USER_SESSIONS_SQL}) s

@@ -20,17 +20,21 @@ VISIT_GAP_MINUTES = 30
 
 def visits(events: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:
     """Events per client address and visit; a visit ends when its address is
-    idle for more than ``gap_minutes``.  Events without an address are left out.
+    idle for more than ``gap_minutes``.  Events without an address are left out."""
+    addressed = events.select(F.from_json("details", DETAILS)["ip"].alias("ip"), "timestamp", "event_type")
+    return address_visits(addressed.where("ip is not null"), gap_minutes)
 
-    Events in one clock period of that length always belong together, so a
+
+def address_visits(events: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:
+    """The visits of ``events(ip, timestamp, event_type)``.
+
+    Events in one clock period of the gap's length always belong together, so a
     plain aggregate combines them before the periods are put in order.
     """
     gap = gap_minutes * 60_000_000
     period = F.floor(duration_micros(ntz_literal("1970-01-01 00:00:00"), F.col("timestamp")) / gap)
     periods = (
-        events.select(F.from_json("details", DETAILS)["ip"].alias("ip"), "timestamp", "event_type", period.alias("period"))
-        .where("ip is not null")
-        .groupBy("ip", "period")
+        events.groupBy("ip", period.alias("period"))
         .agg(
             F.min("timestamp").alias("visit_start"),
             F.max("timestamp").alias("visit_end"),

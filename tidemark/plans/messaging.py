@@ -17,6 +17,7 @@ from tidemark.sources.topics import Topic
 from tidemark.streaming import sync as stream_sync
 from tidemark.streaming import topics as streams
 from tidemark.streaming.characters import keep_characters
+from tidemark.streaming.visits import keep_daily_visits
 
 TOPIC = "topic_messages"
 
@@ -68,16 +69,24 @@ def topic_to_character_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return keep_characters(spark, exported_topic(source_dir), f"{database}.characters", f"{root}/checkpoint")
 
 
+def _event_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The event documents as a stream, a file at a time."""
+    spec = specs.EVENT_LOGS
+    reader = spark.readStream.schema(spec.source_schema).option("pathGlobFilter", f"{spec.collection}.parquet")
+    return reader.option("maxFilesPerTrigger", "1").parquet(source_dir)
+
+
+def live_daily_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits and events per day from the stream of events, late ones apart."""
+    root = work_dir(spark, "daily_visits")
+    database = create_database(spark, f"visits_{root[-12:]}", f"{root}/tables")
+    return keep_daily_visits(spark, _event_documents(spark, source_dir), f"{database}.visits", f"{root}/checkpoint")
+
+
 def stream_sync_event_logs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep ``event_logs`` current from the event documents read as a stream."""
     spec = specs.EVENT_LOGS
     root = work_dir(spark, "stream_event_logs")
-    documents = (
-        spark.readStream.schema(spec.source_schema)
-        .option("pathGlobFilter", f"{spec.collection}.parquet")
-        .option("maxFilesPerTrigger", "1")
-        .parquet(source_dir)
-    )
     return stream_sync.stream_sync(
-        spark, documents, spec, VersionedTable(spark, f"{root}/table"), f"{root}/checkpoint"
+        spark, _event_documents(spark, source_dir), spec, VersionedTable(spark, f"{root}/table"), f"{root}/checkpoint"
     )

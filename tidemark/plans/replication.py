@@ -49,7 +49,12 @@ def read_collection(
 def checked(docs: DataFrame, spec: TableSpec) -> DataFrame:
     """Candidates (non-null cursor) as target columns plus ``_id`` and a
     ``_reasons`` array naming every broken rule."""
-    candidates = spread(docs.where(F.col(spec.cursor).isNotNull()), "_id")
+    return judged(spread(docs, "_id"), spec)
+
+
+def judged(docs: DataFrame, spec: TableSpec) -> DataFrame:
+    """As :func:`checked`, where the rows lie; also for a stream."""
+    candidates = docs.where(F.col(spec.cursor).isNotNull())
     return candidates.select(
         candidates["_id"],
         *spec.project(candidates),
