@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import arrival_seconds, duration_seconds, epoch_seconds, ntz_literal
 from tidemark.operators.marks import EMPTY_MARK
-from tidemark.plans import catalog, generate, journeys, marts, reports
+from tidemark.plans import activity, catalog, generate, journeys, marts, reports
 from tidemark.plans import replication as rep
 from tidemark.plans import specs
 from tidemark.session import table_path, work_dir
 from tidemark.sinks import jdbc
+from tidemark.sinks.keyed import create_database, read_keyed_table
 from tidemark.sinks.versioned import VersionedTable, write_part
 
 
@@ -356,6 +357,29 @@ def refresh_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _published_marts(table)
 
 
+def user_activity_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """After each month-end session sync, the users whose activity figures it
+    changed, with their new figures."""
+    root = work_dir(spark, "activity_changes")
+    table = VersionedTable(spark, f"{root}/user_sessions")
+    mart = activity.MartChanges(spark, f"{create_database(spark, f'activity_{root[-12:]}', f'{root}/tables')}.user_activity")
+    docs = read_source(spark, source_dir, specs.USER_SESSIONS)
+    for run_at in monthly_run_times():
+        replay_syncs(docs, specs.USER_SESSIONS, table, [run_at])
+        mart.update(table, run_at)
+    return mart.changes()
+
+
+def rolling_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users active in the 7 and the 28 days up to each day, estimated within a
+    few percent from one stored summary per day."""
+    root = work_dir(spark, "active_users")
+    name = f"{create_database(spark, f'active_users_{root[-12:]}', f'{root}/tables')}.days"
+    activity.create_day_summaries(spark, name)
+    activity.summarise_days(synced(spark, source_dir, specs.USER_SESSIONS), name, run=1)
+    return activity.active_users(read_keyed_table(spark, name))
+
+
 def _published_marts(table: VersionedTable) -> DataFrame:
     ua = marts.read_mart(table, "user_activity")
     se = marts.read_mart(table, "support_efficiency")

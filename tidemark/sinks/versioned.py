@@ -16,7 +16,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -95,8 +95,15 @@ class VersionedTable:
             return self._last_commit
         if not path_exists(self.spark, self.log_path):
             return None
+        return self._logged(F.lit(True))
+
+    def version(self, number: int) -> Version | None:
+        """The committed version of this number."""
+        return self._logged(F.col("version") == number)
+
+    def _logged(self, which: Column) -> Version | None:
         log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        rows = log.orderBy(F.desc("version")).limit(1).collect()
+        rows = log.where(which).orderBy(F.desc("version")).limit(1).collect()
         if not rows:
             return None
         r = rows[0]
