@@ -29,8 +29,12 @@ TABLES = [
     "recommendation_docs",
     "review_docs",
     "review_change_docs",
+    "review_export_docs",
+    "raw_documents",
+    "erasure_requests",
     "search_docs",
     "comic_characters",
+    "comic_characters_next",
     "topic_messages",
 ]
 

@@ -62,6 +62,7 @@ CASES = {
     "user_retention_by_cohort": (jobs.user_retention_by_cohort, sql.USER_RETENTION_BY_COHORT_SQL),
     "ticket_status_history": (jobs.ticket_status_history, sql.TICKET_STATUS_HISTORY_SQL),
     "user_overview": (jobs.user_overview, sql.USER_OVERVIEW_SQL),
+    "reconcile_reviews_with_export": (jobs.reconcile_reviews_with_export, sql.RECONCILE_REVIEWS_WITH_EXPORT_SQL),
     "reject_backlog_age": (jobs.reject_backlog_age, sql.REJECT_BACKLOG_AGE_SQL),
     "late_arrivals_missed": (jobs.late_arrivals_missed, sql.LATE_ARRIVALS_MISSED_SQL),
 }

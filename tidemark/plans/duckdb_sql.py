@@ -484,3 +484,18 @@ REJECT_BACKLOG_AGE_SQL = f"""
     SELECT collection, _id, last_modified,
         (epoch_us(TIMESTAMP '2027-01-01') - epoch_us(last_modified)) / 1e6 AS age_seconds
     FROM d JOIN m USING (target) WHERE NOT valid AND last_modified > mark"""
+
+
+_ALL_REVIEWS = "(SELECT * FROM review_docs UNION ALL BY NAME SELECT * FROM review_change_docs)"
+
+RECONCILE_REVIEWS_WITH_EXPORT_SQL = f"""
+    WITH t AS ({synced_sql('moderation_queue', _ALL_REVIEWS)}),
+    e AS ({synced_sql('moderation_queue', 'review_export_docs')}),
+    k AS (SELECT DISTINCT {_canon('review_id')} AS review_id FROM review_export_docs),
+    d AS (SELECT coalesce(t.review_id, e.review_id) AS review_id, CASE
+            WHEN t.review_id IS NULL THEN 'missing'
+            WHEN e.review_id IS NULL AND t.review_id NOT IN (SELECT review_id FROM k WHERE review_id IS NOT NULL) THEN 'deleted'
+            WHEN e.review_id IS NOT NULL AND t::VARCHAR <> e::VARCHAR THEN 'changed' END AS difference,
+        t.last_modified AS target_modified, e.last_modified AS export_modified
+        FROM t FULL JOIN e ON t.review_id = e.review_id)
+    SELECT * FROM d WHERE difference IS NOT NULL"""

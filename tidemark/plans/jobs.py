@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import arrival_seconds, duration_seconds, epoch_seconds, ntz_literal
 from tidemark.operators.marks import EMPTY_MARK
-from tidemark.plans import activity, catalog, generate, journeys, marts, reports
+from tidemark.plans import activity, catalog, generate, journeys, marts, reconciliation, reports
 from tidemark.plans import replication as rep
 from tidemark.plans import specs
 from tidemark.session import table_path, work_dir
@@ -644,6 +644,25 @@ def prune_old_versions(spark: SparkSession, source_dir: str, kept_runs: int = 3)
     return reduce(DataFrame.unionByName, held)
 
 
+#: The whole review collection as it is now.
+REVIEW_EXPORT = "review_export_docs"
+
+
+def reconcile_reviews_with_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews that the target misses, holds in another state or still has after
+    their deletion, found in a full export; the target is put right."""
+    spec = specs.MODERATION_QUEUE
+    reviews, changes, export = (rep.read_collection(spark, table_path(source_dir, t), spec) for t in (spec.collection, REVIEW_CHANGES, REVIEW_EXPORT))
+    root = work_dir(spark, "reconciled_reviews")
+    table = VersionedTable(spark, f"{root}/target")
+    rep.sync_collection(reviews.unionByName(changes), spec, table)
+    write_part(reconciliation.differences(rep.read_target(table, spec), export, spec), f"{root}/differences")
+    found = spark.read.parquet(f"{root}/differences")
+    reconciliation.apply_differences(found, spec, table)
+    modified = [F.col(f"{side}.{spec.cursor}").alias(name) for side, name in (("held", "target_modified"), ("exported", "export_modified"))]
+    return found.select(spec.key, "difference", *modified)
+
+
 # -- sample data ----------------------------------------------------------------
 
 
