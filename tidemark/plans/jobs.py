@@ -21,6 +21,7 @@ from tidemark.operators.marks import EMPTY_MARK
 from tidemark.plans import activity, catalog, generate, journeys, marts, reconciliation, reports
 from tidemark.plans import replication as rep
 from tidemark.plans import specs
+from tidemark.plans.field_profile import field_profile
 from tidemark.session import table_path, work_dir
 from tidemark.sinks import jdbc
 from tidemark.sinks.keyed import create_database, read_keyed_table
@@ -582,6 +583,11 @@ def user_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     return journeys.retention(synced(spark, source_dir, specs.USER_SESSIONS))
 
 
+def frequent_page_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paths of up to four pages that at least 0.02% of all sessions share."""
+    return journeys.frequent_paths(synced(spark, source_dir, specs.USER_SESSIONS))
+
+
 def ticket_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every status of each support ticket with the time it held, which the
     replicated table overwrites."""
@@ -644,6 +650,12 @@ def prune_old_versions(spark: SparkSession, source_dir: str, kept_runs: int = 3)
     return reduce(DataFrame.unionByName, held)
 
 
+def document_field_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fields and types that raw documents of each collection really hold,
+    to notice a changed shape before a sync rejects it."""
+    return field_profile(spark.read.parquet(table_path(source_dir, "raw_documents")))
+
+
 #: The whole review collection as it is now.
 REVIEW_EXPORT = "review_export_docs"
 
