@@ -63,6 +63,7 @@ CASES = {
     "ticket_status_history": (jobs.ticket_status_history, sql.TICKET_STATUS_HISTORY_SQL),
     "user_overview": (jobs.user_overview, sql.USER_OVERVIEW_SQL),
     "reconcile_reviews_with_export": (jobs.reconcile_reviews_with_export, sql.RECONCILE_REVIEWS_WITH_EXPORT_SQL),
+    "erase_users": (jobs.erase_users, sql.ERASE_USERS_SQL),
     "reject_backlog_age": (jobs.reject_backlog_age, sql.REJECT_BACKLOG_AGE_SQL),
     "late_arrivals_missed": (jobs.late_arrivals_missed, sql.LATE_ARRIVALS_MISSED_SQL),
 }

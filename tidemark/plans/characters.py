@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.encoding import row_json
 from tidemark.session import table_path, work_dir
 from tidemark.sinks.csv import write_csv
+from tidemark.sinks.keyed import create_database
 from tidemark.sinks.topics import publish
 from tidemark.sources.csv import (
     CHARACTER_COLUMNS,
@@ -141,3 +142,50 @@ def character_table_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = work_dir(spark, "character_snapshot")
     export_snapshot(read_characters(spark, source_dir), folder)
     return scan_strings(spark, folder)
+
+
+# -- releases -------------------------------------------------------------------
+
+
+def release_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Messages ``(key, value, change)`` that turn one release of the character
+    data into the next: each record that only the new one has, ``new`` or
+    ``changed`` by whether its id was there before, and each id that is gone as
+    ``removed``, without a value.
+
+    Records are compared whole, as text.  Their order, repeated lines and
+    records without an id don't matter.
+    """
+    columns = new.columns
+    sides = [df.where("id is not null").select(*columns, F.lit(k).alias("was"), F.lit(1 - k).alias("now")) for k, df in ((1, old), (0, new))]
+    records = sides[0].union(sides[1]).groupBy(*columns).agg(F.max("was").alias("was"), F.max("now").alias("now"))
+    ids = records.groupBy(F.col("id").alias("key")).agg(F.max("was").alias("known"), F.max("now").alias("left"))
+    added = records.where("now = 1 and was = 0").select(F.col("id").alias("key"), row_json(columns).alias("value"))
+    change = F.when(F.col("known") == 0, "new").otherwise("changed")
+    removed = ids.where("left = 0").select("key", F.lit(None).cast("string").alias("value"), F.lit("removed").alias("change"))
+    return added.join(ids, "key").select("key", "value", change.alias("change")).union(removed)
+
+
+def publish_release(new: DataFrame, published: str, topic: Topic) -> DataFrame:
+    """Publish to ``topic`` what ``new`` changes against the table ``published``,
+    which holds the release that consumers know and then becomes ``new``.
+
+    A rerun after success finds no change.  One after a stop between the two
+    steps sends the same messages again, which consumers can apply again.
+    """
+    spark = new.sparkSession
+    messages = release_changes(spark.table(published), new).checkpoint()
+    if not messages.isEmpty():
+        header = F.struct(F.lit("change").alias("key"), F.col("change").cast("binary").alias("value"))
+        publish(messages.select("key", "value", F.array(header).alias("headers")), topic)
+        new.write.mode("overwrite").insertInto(published)
+    return messages
+
+
+def publish_character_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish only what the next release of the character data changes."""
+    root = work_dir(spark, "character_changes")
+    old, new = (spark.read.parquet(table_path(source_dir, t)) for t in ("comic_characters", "comic_characters_next"))
+    published = f"{create_database(spark, f'releases_{root[-12:]}', f'{root}/tables')}.characters"
+    old.write.saveAsTable(published)
+    return publish_release(new.select(*old.columns), published, Topic("character_changes", "parquet", path=f"{root}/topic"))

@@ -499,3 +499,24 @@ RECONCILE_REVIEWS_WITH_EXPORT_SQL = f"""
         t.last_modified AS target_modified, e.last_modified AS export_modified
         FROM t FULL JOIN e ON t.review_id = e.review_id)
     SELECT * FROM d WHERE difference IS NOT NULL"""
+
+_USER_TARGETS = ["user_sessions", "support_tickets", "user_recommendations", "moderation_queue", "search_queries"]
+_HELD = " UNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, user_id, last_modified FROM ({synced_sql(t)})" for t in _USER_TARGETS]
+    + [f"SELECT 'quarantine', user_id, last_modified FROM ({checked_sql(t)}) WHERE NOT valid" for t in _USER_TARGETS]
+)
+
+ERASE_USERS_SQL = f"""
+    WITH r AS (SELECT {_canon('user_id')} AS user_id, max(requested_at)::TIMESTAMP AS until FROM erasure_requests
+        WHERE {_valid('user_id')} AND requested_at IS NOT NULL GROUP BY 1)
+    SELECT table_name, count(*) AS rows_before, count(*) FILTER (last_modified <= until) AS erased,
+        count(DISTINCT h.user_id) FILTER (last_modified <= until) AS users
+    FROM ({_HELD}) h LEFT JOIN r ON r.user_id = h.user_id GROUP BY table_name"""
+
+_KEYED = "(SELECT DISTINCT * FROM {} WHERE id IS NOT NULL)"
+#: Each message's value is a record of all columns here, null for a removed id.
+CHARACTER_CHANGES_SQL = f"""
+    WITH n AS (SELECT * FROM {_KEYED.format('comic_characters_next')} EXCEPT SELECT * FROM {_KEYED.format('comic_characters')})
+    SELECT id AS key, to_json(n)::VARCHAR AS value, CASE WHEN id IN (SELECT id FROM comic_characters WHERE id IS NOT NULL) THEN 'changed' ELSE 'new' END AS change FROM n
+    UNION ALL
+    SELECT DISTINCT id, NULL, 'removed' FROM comic_characters WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM comic_characters_next WHERE id IS NOT NULL)"""

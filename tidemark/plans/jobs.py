@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import arrival_seconds, duration_seconds, epoch_seconds, ntz_literal
 from tidemark.operators.marks import EMPTY_MARK
-from tidemark.plans import activity, catalog, generate, journeys, marts, reconciliation, reports
+from tidemark.plans import activity, catalog, erasure, generate, journeys, marts, reconciliation, reports
 from tidemark.plans import replication as rep
 from tidemark.plans import specs
 from tidemark.plans.field_profile import field_profile
@@ -656,6 +656,31 @@ def document_field_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return field_profile(spark.read.parquet(table_path(source_dir, "raw_documents")))
 
 
+#: Targets that hold data of users.
+USER_TARGETS = [specs.USER_SESSIONS, specs.SUPPORT_TICKETS, specs.USER_RECOMMENDATIONS, specs.MODERATION_QUEUE, specs.SEARCH_QUERIES]
+
+
+def erase_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Erase the users who asked for it from five targets and the rejected
+    documents, and count per table what went."""
+    root = work_dir(spark, "erasure")
+    tables = {s.target: VersionedTable(spark, f"{root}/{s.target}") for s in USER_TARGETS}
+    documents = {s.collection: read_source(spark, source_dir, s) for s in USER_TARGETS}
+    sync_all(spark, documents, tables)
+    rejected = reduce(DataFrame.unionByName, [rep.read_rejects(t) for t in tables.values()]).count()
+    latest = erasure.latest_requests(spark.read.parquet(table_path(source_dir, "erasure_requests")))
+
+    counts, removed = [], []
+    for spec in USER_TARGETS:
+        figures, rejects = erasure.erase(documents[spec.collection], spec, tables[spec.target], latest)
+        counts.append({"table_name": spec.target} | figures)
+        removed.append(rejects)
+    quarantine = reduce(DataFrame.unionByName, removed).agg(F.count("*").alias("erased"), F.count_distinct("user").alias("users")).first()
+    counts.append({"table_name": "quarantine", "rows_before": rejected} | quarantine.asDict())
+    rows = [tuple(c[name] for name in ("table_name", "rows_before", "erased", "users")) for c in counts]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, erased bigint, users bigint")
+
+
 #: The whole review collection as it is now.
 REVIEW_EXPORT = "review_export_docs"
 

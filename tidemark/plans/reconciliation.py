@@ -8,14 +8,14 @@ looked at again; only the rest is compared row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidemark.functions.ids import canonical_uuid
 from tidemark.operators.merge import upsert
 from tidemark.plans import replication as rep
 from tidemark.plans.specs import TableSpec
-from tidemark.sinks.versioned import VersionedTable
+from tidemark.sinks.versioned import VersionedTable, write_part
 
 #: Hex digits of a key that name its range: 4,096 ranges.
 RANGE_DIGITS = 3
@@ -54,11 +54,12 @@ def differences(target: DataFrame, export: DataFrame, spec: TableSpec, digits: i
     return joined.join(known, spec.key, "left").select(spec.key, difference.alias("difference"), "held", "exported").where("difference is not null")
 
 
-def apply_differences(found: DataFrame, spec: TableSpec, table: VersionedTable) -> None:
+def apply_differences(found: DataFrame, spec: TableSpec, table: VersionedTable, rejects: DataFrame | None = None) -> None:
     """Put the target right, and rewrite only the months that this touches.
-    ``found`` must be stored, as it was worked out from the target."""
+    ``found`` must be stored, as it was worked out from the target.  ``rejects``
+    replace the rejected versions that are kept beside it."""
     count = found.count()
-    if not count:
+    if not count and rejects is None:
         return
     head = table.head()
     version, path = table.begin(head)
@@ -69,5 +70,15 @@ def apply_differences(found: DataFrame, spec: TableSpec, table: VersionedTable)
     def merge(previous: DataFrame, best: DataFrame, _: DataFrame) -> DataFrame:
         return upsert(previous, best, [spec.key], delta_rows=count).join(deleted, spec.key, "left_anti").select(*previous.columns)
 
-    parts, rows_left = rep.rewrite_touched_months(table, head, spec, rows.select("_id", "row.*", "_reasons"), count, path, merge)
-    table.commit(version, path, head.high_water_mark, rows_left, parts=parts | head.part_entries("rejects"))
+    if spec.partition_month is not None:
+        parts, rows_left = rep.rewrite_touched_months(table, head, spec, rows.select("_id", "row.*", "_reasons"), count, path, merge)
+    else:
+        parts, written = {}, Observation()
+        merged = merge(rep.read_target(table, spec), rows.select("row.*"), None)
+        write_part(merged.observe(written, F.count("*").alias("rows")), f"{path}/target")
+        rows_left = written.get["rows"]
+    if rejects is None:
+        parts |= head.part_entries("rejects")
+    else:
+        write_part(rejects, f"{path}/rejects")
+    table.commit(version, path, head.high_water_mark, rows_left, parts=parts)

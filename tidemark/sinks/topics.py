@@ -13,9 +13,10 @@ from tidemark.sources.topics import Topic
 
 def publish(messages: DataFrame, topic: Topic) -> None:
     """Write ``messages`` (a ``value`` column, string or binary, and an
-    optional ``key``) to ``topic``.  Keyless rows get a null key."""
+    optional ``key`` and ``headers``) to ``topic``.  Keyless rows get a null key."""
     key = messages["key"].cast("binary") if "key" in messages.columns else F.lit(None).cast("binary")
-    records = messages.select(key.alias("key"), messages["value"].cast("binary").alias("value"))
+    headers = [c for c in messages.columns if c == "headers"]
+    records = messages.select(key.alias("key"), messages["value"].cast("binary").alias("value"), *headers)
     if topic.is_kafka:
         records.write.format("kafka").option("topic", topic.name).options(**topic.options).save()
         return
