@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+
 from tidemark.llm import near_duplicates as nd
 from tidemark.llm.components import connected_components
 
@@ -56,3 +58,19 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(k + 1, k) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(7, 7), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.node: r.component for r in found} == {**{k: 0 for k in range(41)}, **{k: 100 for k in range(100, 160)}}
+
+
+def test_signatures_of_unrelated_large_sets_differ():
+    chance = np.random.default_rng(2)
+    signatures = np.array([nd._minima(chance.integers(0, 1 << 63, 1000, dtype=np.uint64)).astype(np.uint8) for _ in range(60)])
+    agreeing = (signatures[:, None] == signatures).mean(2)[np.triu_indices(60, 1)]
+    assert agreeing.max() < 0.65
+
+
+def test_families_of_long_texts_are_cut_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK_BYTES", 4000)
+    chance = random.Random(6)
+    base = [f"w{chance.randrange(900)}" for _ in range(300)]
+    rows = [(k, " ".join(base[:k] + ["x"] + base[k + 1 :])) for k in range(30)]
+    found = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, 3, 85)

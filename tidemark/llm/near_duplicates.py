@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidemark.llm.buckets import in_blocks, smallest_reachable
 from tidemark.llm.components import connected_components
 from tidemark.llm.store import stored
 from tidemark.llm.words import NOT_SPACE, SpanHashes, blocks, find_words, mix
@@ -37,8 +38,9 @@ BANDS = 30
 ROWS = 5
 #: Signatures may understate a similarity by this much (five standard errors).
 SIGNATURE_MARGIN = 0.15
-#: Rows that one task compares with each other at a time.
+#: Rows that one task compares with each other at a time, and bytes of their sets.
 BLOCK_ROWS = 1024
+BLOCK_BYTES = 32 << 20
 
 _HASHES = BANDS * ROWS
 _random = np.random.default_rng(7)
@@ -73,7 +75,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
     distinct = stored(distinct, "distinct-sets")
     families = connected_components(_candidates(distinct, percent))
-    links = _verified(docs, families, shingle_words, percent)
+    links = _verified(docs, distinct, families, shingle_words, percent)
     merged = connected_components(links)
 
     groups = distinct.select(*same, "doc_id").join(merged, F.col("doc_id") == F.col("node"), "left")
@@ -94,12 +96,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     id with another text are documents of their own, which come after all
     others of their group.  Of rows that repeat both, one stays.
     """
-    keyed = _with_row_keys(docs)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
+    keyed = _with_row_keys(rows)
     groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words, percent)
     kept = groups.where("kept and doc_id is not null").select(F.col("doc_id").alias("kept_key")).distinct()
     turn = F.row_number().over(Window.partitionBy("kept_key").orderBy("kept_key"))
     single = keyed.join(kept, F.col("row_key") == F.col("kept_key")).withColumn("turn", turn).where("turn = 1")
-    return single.select(*docs.columns).union(docs.where("doc_id is null"))
+    return single.select("row.*").union(docs.where("doc_id is null"))
 
 
 def _with_row_keys(docs: DataFrame) -> DataFrame:
@@ -167,7 +170,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
         keys = np.broadcast_to(_BAND_SALT, (len(minima), BANDS))
         for k in range(ROWS):
             keys = mix(keys + minima[:, k::ROWS])
-        signatures = (minima >> np.uint32(24)).astype(np.uint8).tobytes()
+        # Minima of large sets are small numbers, so their last bits tell them apart.
+        signatures = minima.astype(np.uint8).tobytes()
         yield pa.RecordBatch.from_arrays(
             [
                 batch["doc_id"],
@@ -197,20 +201,21 @@ def _candidates(distinct: DataFrame, percent: int) -> DataFrame:
         signatures = np.frombuffer(b"".join(values), np.uint8).reshape(-1, _HASHES)
         return np.stack([(signatures == one).sum(1) >= least for one in signatures])
 
-    return _links_within(rows, agree)
+    return _links_within(rows.withColumn("blocks", F.col("members") / BLOCK_ROWS).drop("members"), agree)
 
 
-def _verified(docs: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
+def _verified(docs: DataFrame, distinct: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
     """Links that join all sets of a family whose full sets are similar enough."""
-    members = families.groupBy("component").agg(F.count("*").alias("members"))
-    families = families.join(members, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("key"), "members")
+    families = families.select(F.col("node").alias("doc_id"), F.col("component").alias("key"))
+    blocks = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") * 8 / BLOCK_BYTES)
+    families = families.join(families.join(distinct.select("doc_id", "n_shingles"), "doc_id").groupBy("key").agg(blocks.alias("blocks")), "key")
     # The same plan at every size: many families are too large to broadcast.
     texts = docs.join(families.hint("merge"), "doc_id")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = pa.array([s.tobytes() for s in shingle_sets(batch["text"], width)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["key"], batch["members"], values], ["doc_id", "key", "members", "value"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["key"], batch["blocks"], values], ["doc_id", "key", "blocks", "value"])
 
     def similar(values: list[bytes]) -> np.ndarray:
         sets = [np.frombuffer(v, np.uint64) for v in values]
@@ -218,7 +223,7 @@ def _verified(docs: DataFrame, families: DataFrame, width: int, percent: int) ->
         common = common_elements(sets)
         return 100 * common >= percent * (sizes[:, None] + sizes - common)
 
-    rows = texts.select("doc_id", "text", "key", "members").mapInArrow(sets, "doc_id long, key long, members long, value binary")
+    rows = texts.select("doc_id", "text", "key", "blocks").mapInArrow(sets, "doc_id long, key long, blocks double, value binary")
     return _links_within(rows, similar)
 
 
@@ -244,25 +249,18 @@ def _links_within(rows: DataFrame, compare: Compare) -> DataFrame:
     """Links ``(a, b)`` that connect the rows of each ``key`` that ``compare``
     holds for, directly or over others.
 
-    ``rows`` has ``doc_id``, ``key``, ``members`` (rows of that key) and
-    ``value``.  The rows of a larger key are cut into parts, and each two
-    parts meet in a block of their own.
+    ``rows`` has ``doc_id``, ``key``, ``blocks`` (how many the key fills) and
+    ``value``.
     """
-    parts = F.ceil(F.col("members") / (BLOCK_ROWS // 2))
-    rows = rows.withColumn("parts", F.when(F.col("members") <= BLOCK_ROWS, 1).otherwise(parts).cast("int"))
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    block = F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other"))
-    rows = rows.select(block.alias("block"), "doc_id", "value").repartition("block").sortWithinPartitions("block")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, values in _runs(batches):
-            roots = ids[_smallest_reachable(compare(values), ids)]
+            roots = ids[smallest_reachable(compare(values), ids)]
             moved = roots != ids
             if moved.any():
                 yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(roots[moved])], ["a", "b"])
 
-    return rows.mapInArrow(link, "a long, b long")
+    return in_blocks(rows, "key", "doc_id", "blocks").mapInArrow(link, "a long, b long")
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
@@ -283,19 +281,3 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[
             values += own_values[first:last]
     if len(ids) > 1:
         yield np.array(ids), values
-
-
-def _smallest_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For each row, the place of the smallest id that it can reach."""
-    order = np.argsort(ids, kind="stable")
-    linked = linked[np.ix_(order, order)] | np.eye(len(ids), dtype=bool)
-    rank = np.arange(len(ids))
-    while True:
-        least = np.where(linked, rank, len(ids)).min(1)
-        least = np.minimum(least, least[least])
-        if (least == rank).all():
-            break
-        rank = least
-    places = np.empty(len(ids), np.int64)
-    places[order] = order[rank]
-    return places
