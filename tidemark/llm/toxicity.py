@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidemark.llm.attention_gru import Adam, Parameters, gradients, initial_parameters, logits
 from tidemark.llm.training import labelled_sample
@@ -25,10 +26,10 @@ from tidemark.session import table_path
 #: Words in a window, and from the start of one window to that of the next.
 WINDOW = 32
 STRIDE = 24
-#: Labelled documents to learn from, at most, and bytes in each; longer
-#: documents are scored like all others but not learned from.
+#: Labelled documents to learn from, at most, and bytes of text in those of
+#: each kind.  Documents of any length are drawn until either is reached.
 TRAINING_ROWS = 8_000
-TRAINING_BYTES = 8_000
+TRAINING_BYTES = 16 << 20
 #: Texts with this score or more are toxic.
 TOXIC = 0.5
 
@@ -121,7 +122,9 @@ def score_texts(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """Learn from ``labels(doc_id, toxic)``; None if either kind or any word is missing."""
-    sample = labelled_sample(docs, labels, "toxic", TRAINING_ROWS).where(F.octet_length("text") <= TRAINING_BYTES)
+    sample = labelled_sample(docs, labels, "toxic", TRAINING_ROWS)
+    drawn = Window.partitionBy("label").orderBy(F.xxhash64("text"))
+    sample = sample.withColumn("bytes", F.sum(F.octet_length("text")).over(drawn)).where(F.col("bytes") <= TRAINING_BYTES)
     rows = sorted({(r.text, r.label) for r in sample.collect()})
     target = np.array([label for _, label in rows], np.float32)
     if len(set(target)) < 2:
