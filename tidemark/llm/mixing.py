@@ -15,8 +15,8 @@ from tidemark.session import table_path
 
 #: Up to so many sources are joined by broadcast; beyond, by a shuffle.
 BROADCAST_SOURCES = 100_000
-#: Repetitions of which the number is drawn; those beyond it are fixed.
-_DRAWN = 500
+#: The largest mean of one draw; a larger one is the sum of several draws.
+DRAWN = 500
 
 
 def mix_sources(docs: DataFrame, shares: dict[str, float] | None = None, seed: int = 0) -> DataFrame:
@@ -26,7 +26,7 @@ def mix_sources(docs: DataFrame, shares: dict[str, float] | None = None, seed: i
     lacks get none.  Without it, all sources get equal parts.  The result has
     about as many bytes as ``docs``.  Columns added: ``rate`` (mean copies per
     document of the source) and ``copy`` (from 1; a document drawn 0 times is
-    missing).  Existing columns of these names are replaced.
+    missing).  Existing columns of these names are replaced, all others stay.
 
     A null ``source`` is a source of its own, named ``""`` in ``shares``.  Null
     and empty texts weigh one byte, like a line end.  Rows that are equal in
@@ -34,6 +34,7 @@ def mix_sources(docs: DataFrame, shares: dict[str, float] | None = None, seed: i
     """
     docs = docs.drop("rate", "copy")
     source = F.coalesce(F.col("source").cast("string"), F.lit(""))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), source.alias("source_name"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"))
     sizes = docs.groupBy(source.alias("source_name")).agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(1)).cast("double").alias("bytes"))
     if shares is None:
         share = F.lit(1.0)
@@ -43,23 +44,24 @@ def mix_sources(docs: DataFrame, shares: dict[str, float] | None = None, seed: i
     sizes = sizes.withColumn("share", share)
     total = sizes.agg(F.sum("bytes").alias("bytes"), F.sum("share").alias("share"), F.count("*").alias("sources")).first()
     rate = F.lit(total.bytes or 0.0) * F.col("share") / F.lit(total.share or 1.0) / F.col("bytes")
-    rates = sizes.select("source_name", rate.alias("rate")).withColumn("levels", _poisson_levels(F.least(F.col("rate"), F.col("rate") % 1 + _DRAWN)))
+    rates = sizes.select("source_name", rate.alias("rate")).withColumn("draws", F.greatest(F.ceil(F.col("rate") / DRAWN), F.lit(1)).cast("int"))
+    rates = rates.withColumn("levels", _poisson_levels(F.col("rate") / F.col("draws")))
     if total.sources <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
 
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    fixed = F.greatest(F.floor("rate") - _DRAWN, F.lit(0)).cast("int")
-    copies = fixed + F.size(F.filter("levels", lambda level: level <= F.col("draw")))
+    def drawn(number: Column) -> Column:
+        draw = F.pmod(F.xxhash64("key", number), F.lit(1 << 53)) / F.lit(float(1 << 53))
+        return F.size(F.filter("levels", lambda level: level <= draw))
+
+    copies = F.aggregate(F.sequence(F.lit(1), F.col("draws")), F.lit(0), lambda copies, number: copies + drawn(number))
     mixed = (
-        docs.withColumn("source_name", source)
-        .join(rates, "source_name")
-        .withColumn("draw", draw)
+        rows.join(rates, "source_name")
         .withColumn("copies", copies)
         .where("copies > 0")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .withColumn("place", F.xxhash64(F.lit(seed + 1), "doc_id", "draw", "copy"))
+        .withColumn("place", F.xxhash64(F.lit(seed + 1), "key", "copy"))
     )
-    return mixed.repartition("place").sortWithinPartitions("place").select(*docs.columns, "rate", "copy")
+    return mixed.repartition("place").sortWithinPartitions("place").select("row.*", "rate", "copy")
 
 
 def _poisson_levels(mean: Column) -> Column:
