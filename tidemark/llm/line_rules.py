@@ -35,8 +35,6 @@ _NOTICES = (
 #: A line of fewer than five words must end a sentence.
 _ENDS_SENTENCE = r"[.!?:;…。！？][\"'”’»)\]]*\s*$"
 
-_POSITION_BITS = 24
-
 
 def clean_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``clean_text`` (lines that pass, joined by line ends),
@@ -48,16 +46,17 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     that equal an earlier line, ``n_repeat_words`` the words in three-word
     windows that occur twice or more.  A null or empty text has no words and
     is rejected.  Every row is judged on its own; existing columns of the
-    names above are replaced.
+    names above are replaced, all others stay.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    text = F.col("text")
     trimmed = F.btrim(text, F.lit(_SPACE))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, _SPACES))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_SPACE)) != "")
     added = ["clean_text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     docs = docs.drop(*added)
 
-    measured = docs.withColumns({"words": words, "lines": lines})
+    measured = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    measured = measured.withColumns({"words": words, "lines": lines})
     measured = measured.withColumns({"n_words": F.size("words").cast("long"), "clean_lines": F.filter("lines", _passes)})
     measured = measured.withColumn("windows", _sorted_windows(F.col("words"), F.col("n_words")))
     measured = measured.withColumn("repeats", _repeated_positions(F.col("windows"), F.col("words")))
@@ -72,7 +71,7 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     )
     base_failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     kept_chars = F.char_length(F.col("clean_text")) >= (1 - MOST_LOST) * F.char_length(F.array_join("lines", "\n"))
-    return measured.withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & kept_chars).select(*docs.columns, *added)
+    return measured.withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & kept_chars).select("row.*", *added)
 
 
 def _passes(line: Column) -> Column:
@@ -86,31 +85,28 @@ def _passes(line: Column) -> Column:
 
 
 def _sorted_windows(words: Column, n_words: Column) -> Column:
-    """One number per three-word window: 40 bits of its hash, then its
-    position.  Sorted, equal windows are neighbours."""
+    """Hash and position of each three-word window.  Sorted, equal windows are
+    neighbours."""
 
     def window(k: Column) -> Column:
         hashed = F.xxhash64(F.get(words, k), F.get(words, k + 1), F.get(words, k + 2))
-        return F.shiftleft(F.shiftright(hashed, _POSITION_BITS), _POSITION_BITS).bitwiseOR(k.cast("long"))
+        return F.struct(hashed.alias("hash"), k.alias("at"))
 
-    none = F.array().cast("array<bigint>")
+    none = F.array().cast("array<struct<hash: bigint, at: int>>")
     return F.when(n_words < 3, none).otherwise(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)))
 
 
 def _repeated_positions(windows: Column, words: Column) -> Column:
     """Sorted positions of the windows that occur twice or more.  Windows with
     equal hashes are compared word by word."""
-    position = F.lit((1 << _POSITION_BITS) - 1)
-
     def equal(one: Column, other: Column) -> Column:
-        a, b = one.bitwiseAND(position).cast("int"), other.bitwiseAND(position).cast("int")
-        same = F.shiftright(one, _POSITION_BITS) == F.shiftright(other, _POSITION_BITS)
+        same = one["hash"] == other["hash"]
         for k in range(3):
-            same = same & (F.get(words, a + k) == F.get(words, b + k))
+            same = same & (F.get(words, one["at"] + k) == F.get(words, other["at"] + k))
         return F.coalesce(same, F.lit(False))
 
     repeated = F.filter(windows, lambda one, k: equal(one, F.get(windows, k - 1)) | equal(one, F.get(windows, k + 1)))
-    return F.sort_array(F.transform(repeated, lambda one: one.bitwiseAND(position)))
+    return F.sort_array(F.transform(repeated, lambda one: one["at"].cast("long")))
 
 
 def _covered_words(repeats: Column) -> Column:
