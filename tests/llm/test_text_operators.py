@@ -1,13 +1,15 @@
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm import attention_gru, line_rules, main_text, mixing, packing, quality, sharding, tokens, toxicity
+from tidemark.llm import attention_gru, line_rules, main_text, mixing, near_duplicates, packing, quality, sharding, tokens, toxicity
 from tidemark.llm.words import blocks
 
 PROSE = "The river ran past the old mill and nobody in the village could say when it was built. "
@@ -87,6 +89,51 @@ def test_sources_get_their_shares(spark):
     assert copies == pytest.approx(10, rel=0.2)  # a Poisson count varies as much as its mean
 
 
+def test_large_means_are_drawn_from_the_whole_distribution(spark):
+    rows = spark.range(5001).selectExpr("id doc_id", "if(id = 0, repeat('x', 9999999), '') text", "if(id = 0, 'big', 'small') source")
+    copies = mixing.mix_sources(rows, {"small": 1.0}).groupBy("doc_id").count().agg({"count": "avg"}).first()[0]
+    assert copies == pytest.approx(2001, rel=0.01)
+    variance = mixing.mix_sources(rows, {"small": 1.0}).groupBy("doc_id").count().agg({"count": "var_samp"}).first()[0]
+    assert variance == pytest.approx(2001, rel=0.1)
+
+
+def test_windows_far_into_a_text_are_told_apart(spark):
+    # The same number of words lies beyond 24 bits in a text of 17 million.
+    window = spark.range(1).select(line_rules._sorted_windows(F.array(*map(F.lit, "abcab")), F.lit(5)).alias("w")).first().w
+    assert sorted(r.at for r in window) == [0, 1, 2] and len({r.hash for r in window}) == 3
+
+
+def test_long_labelled_texts_are_learned_from(spark):
+    # Made-up insults in long texts, and long texts without.
+    filler = lambda k: " ".join(f"w{(k * 31 + j) % 97}" for j in range(2500))
+    rows = [(k, filler(k) + (" grumblewort you grumblewort " if k % 2 else " fine ") + filler(k + 1), k % 2) for k in range(80)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"))
+    scored = toxicity.score_toxicity(labelled, model).collect()
+    assert np.mean([(r.score >= toxicity.TOXIC) == r.toxic for r in scored]) > 0.95
+
+
+def test_pages_full_of_unclosed_tags_take_linear_time():
+    began = time.process_time()
+    assert main_text.extract_text("<p>Text</p>" + "<a " * 300_000).startswith("Text")
+    assert time.process_time() - began < 5
+    assert main_text.extract_text("<p>a</p>b <c <!-- d <e") == "a\nb <c"
+
+
+WORKING_NAMES = (
+    "row key block rank part base upto first_slot draw draws place source_name levels copies bytes share lines words windows repeats"
+    " turn row_key kept_key repeated_id text_hash label members blocks value size again order"
+).split()
+
+
+@pytest.mark.parametrize("operator", [sharding.shard_documents, mixing.mix_sources, line_rules.clean_lines, near_duplicates.drop_near_duplicates])
+def test_columns_of_any_name_come_back_unchanged(spark, operator):
+    rows = spark.createDataFrame([(k, f"{PROSE}{k}", "s") for k in range(9)], "doc_id long, text string, source string")
+    named = rows.select("*", *[F.concat(F.lit(f"{name} "), "doc_id").alias(name) for name in WORKING_NAMES])
+    found = operator(named).collect()
+    assert found and all(r[name] == f"{name} {r.doc_id}" for r in found for name in WORKING_NAMES)
+
+
 def test_mixing_odd_rows(docs):
     assert mixing.mix_sources(docs).columns == [*docs.columns, "rate", "copy"]
     assert mixing.mix_sources(docs, {}).count() == 0

@@ -32,6 +32,7 @@ _TOKEN = re.compile(
     r"|<[!?][^>]*+>",
     re.DOTALL | re.IGNORECASE,
 )
+_LONE = re.compile("<(?!!--)")
 _NAMES = re.compile(r"""\b(?:class|id)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _HIDDEN = re.compile(
     r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none"""
@@ -95,6 +96,9 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
     parts: list[str] = []
     linked = main = links = depth = at = 0
     skipped = None
+    # What follows the last tag's end can't be a tag, and isn't searched for one.
+    end = page.rfind(">") + 1
+    page = page[:end] + _LONE.sub("&lt;", page[end:])
     tokens = list(_TOKEN.finditer(page))
     outline = _Outline(page, tokens)
 

@@ -36,18 +36,18 @@ def shard_documents(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFra
     """
     spark = docs.sparkSession
     docs = docs.drop("shard", "slot")
-    key = F.xxhash64(F.lit(seed), "doc_id", "text")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"))
     blocks = max(LEAST_PARTS, -(-docs.count() // PART_ROWS))
-    block = F.pmod(key, F.lit(blocks)).cast("int")
-    sizes = dict(docs.groupBy(block.alias("block")).count().collect())
+    block = F.pmod("key", F.lit(blocks)).cast("int")
+    sizes = dict(rows.groupBy(block.alias("block")).count().collect())
     deals = _deals(np.array([sizes.get(k, 0) for k in range(blocks)]), shards, np.random.default_rng(seed))
     lines = F.from_json(F.lit(json.dumps(deals)), "array<struct<block int, upto array<long>, base array<long>>>")
     deals = F.broadcast(spark.range(1).select(F.inline(lines)))
 
     # Where a row lies in its block decides its shard and a first slot there.
-    order = F.xxhash64(F.lit(seed + 1), "doc_id", "text")
+    order = F.xxhash64(F.lit(seed + 1), "key")
     dealt = (
-        docs.withColumn("block", block)
+        rows.withColumn("block", block)
         .withColumn("rank", F.row_number().over(Window.partitionBy("block").orderBy(order)) - 1)
         .join(deals, "block")
         .withColumn("shard", F.size(F.filter("upto", lambda end: end <= F.col("rank"))))
@@ -57,9 +57,9 @@ def shard_documents(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFra
     # the parts, and the slots that each may fill, are known.
     parts = -(-blocks // shards)
     part = F.pmod("first_slot", F.lit(parts))
-    again = F.xxhash64(F.lit(seed + 2), "doc_id", "text", "first_slot")
+    again = F.xxhash64(F.lit(seed + 2), "key", "first_slot")
     turn = F.row_number().over(Window.partitionBy("shard", "part").orderBy(again)) - 1
-    return dealt.withColumn("part", part).withColumn("slot", F.col("part") + parts * turn.cast("long")).select(*docs.columns, "shard", "slot")
+    return dealt.withColumn("part", part).withColumn("slot", F.col("part") + parts * turn.cast("long")).select("row.*", "shard", "slot")
 
 
 def _deals(sizes: np.ndarray, shards: int, random: np.random.Generator) -> list[dict]:
