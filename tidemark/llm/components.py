@@ -50,7 +50,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _shuffled_anew(smallest: DataFrame) -> DataFrame:
     """``smallest`` with its key computed again.  Spark would join the aggregate
     where it lies, and can split a join only if both sides were shuffled for it."""
-    return smallest.select((F.col("a") + F.lit(0)).alias("a"), "root")
+    return smallest.select(F.bitwise_not(F.bitwise_not("a")).alias("a"), "root")
 
 
 def _written(links: DataFrame) -> tuple[DataFrame, dict]:

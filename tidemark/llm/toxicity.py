@@ -29,7 +29,7 @@ STRIDE = 24
 #: Labelled documents to learn from, at most, and bytes of text in those of
 #: each kind.  Documents of any length are drawn until either is reached.
 TRAINING_ROWS = 8_000
-TRAINING_BYTES = 16 << 20
+TRAINING_BYTES = 8 << 20
 #: Texts with this score or more are toxic.
 TOXIC = 0.5
 
