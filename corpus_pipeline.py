@@ -4,6 +4,12 @@ Each stage is a function of ``(spark, docs, source_dir)``.  It works on all
 documents that the stage before it kept, and its result is written before the
 next one reads it, so a failed run can go on from the last whole stage.
 Classifiers learn from the table ``labels`` in ``source_dir``.
+
+Every stage takes null and empty texts, null ids, repeated rows and an empty
+table.  A text that is null or empty is neither bad nor toxic and has no near
+copies, so it reaches the end as a sequence of one closing token.  Of rows that
+repeat both id and text, the near-duplicate stage keeps one.  Other columns pass
+through; only ``score``, ``rate`` and ``copy`` are replaced by those of the stages.
 """
 
 from __future__ import annotations
