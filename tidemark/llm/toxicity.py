@@ -29,7 +29,7 @@ STRIDE = 24
 #: Labelled documents to learn from, at most, and bytes of text in those of
 #: each kind.  Documents of any length are drawn until either is reached.
 TRAINING_ROWS = 8_000
-TRAINING_BYTES = 8 << 20
+TRAINING_BYTES = 5 << 20
 #: Texts with this score or more are toxic.
 TOXIC = 0.5
 
@@ -90,7 +90,7 @@ def _windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     counts = np.where(n_words > 0, np.maximum(-(-(n_words - WINDOW) // STRIDE), 0) + 1, 0)
     text = np.repeat(np.arange(len(counts)), counts)
     place = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-    words = bounds[text] + place * STRIDE + np.arange(WINDOW)[:, None]
+    words = (bounds[text] + place * STRIDE).astype(np.int32) + np.arange(WINDOW, dtype=np.int32)[:, None]
     present = words < bounds[text + 1]
     return text, np.where(present, words, 0), present.astype(np.float32)
 
@@ -195,7 +195,7 @@ def _train(texts: pa.Array, target: np.ndarray) -> ToxicityModel | None:
     # evidence, later the one that the network finds worst, stands for it.  Of
     # a clean document every window is clean, and the worst teaches the most.
     text, inside, present = _windows(t.bounds)
-    inside = t.word[inside]
+    inside = t.word.astype(np.int32)[inside]
     evidence = _vectors(p, word_numbers, piece_numbers, t.starts)[:, [0, _SIZE]].sum(1)
     strength = (evidence[inside] * present).max(0)
     clean = np.flatnonzero(target[text] == 0)
