@@ -8,7 +8,7 @@ looked at again; only the rest is compared row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.ids import canonical_uuid
@@ -55,7 +55,7 @@ def differences(target: DataFrame, export: DataFrame, spec: TableSpec, digits: i
 
 
 def apply_differences(found: DataFrame, spec: TableSpec, table: VersionedTable, rejects: DataFrame | None = None) -> None:
-    """Put the target right, and rewrite only the months that this touches.
+    """Put the target right, and rewrite only the partitions that this touches.
     ``found`` must be stored, as it was worked out from the target.  ``rejects``
     replace the rejected versions that are kept beside it."""
     count = found.count()
@@ -63,20 +63,14 @@ def apply_differences(found: DataFrame, spec: TableSpec, table: VersionedTable,
         return
     head = table.head()
     version, path = table.begin(head)
-    # Deleted rows come with their old values, so that their month is found.
+    # Deleted rows come with their old values, so that their partition is found.
     rows = found.select(F.lit("").alias("_id"), F.coalesce("exported", "held").alias("row"), F.array().cast("array<string>").alias("_reasons"))
     deleted = found.where("difference = 'deleted'").select(spec.key)
 
     def merge(previous: DataFrame, best: DataFrame, _: DataFrame) -> DataFrame:
         return upsert(previous, best, [spec.key], delta_rows=count).join(deleted, spec.key, "left_anti").select(*previous.columns)
 
-    if spec.partition_month is not None:
-        parts, rows_left = rep.rewrite_touched_months(table, head, spec, rows.select("_id", "row.*", "_reasons"), count, path, merge)
-    else:
-        parts, written = {}, Observation()
-        merged = merge(rep.read_target(table, spec), rows.select("row.*"), None)
-        write_part(merged.observe(written, F.count("*").alias("rows")), f"{path}/target")
-        rows_left = written.get["rows"]
+    parts, rows_left = rep.rewrite_touched_partitions(table, head, spec, rows.select("_id", "row.*", "_reasons"), count, path, merge)
     if rejects is None:
         parts |= head.part_entries("rejects")
     else:

@@ -175,20 +175,12 @@ def sync_collection(
 
     kept: dict[str, str] = {}
     new_mark = max([m for m in (mark, counts["mark"]) if m is not None], default=None)
-    if (n_ok or head is None) and spec.partition_month is not None:
+    if n_ok or head is None:
         def merge(previous: DataFrame, best: DataFrame, valid: DataFrame) -> DataFrame:
             return _merge(previous, best, valid, spec, n_ok, lookback)
 
-        target_parts, row_count = rewrite_touched_months(table, head, spec, staged, n_ok, path, merge)
+        target_parts, row_count = rewrite_touched_partitions(table, head, spec, staged, n_ok, path, merge)
         kept.update(target_parts)
-    elif n_ok or head is None:
-        previous = table.read("target", spec.target_ddl, at=head)
-        valid = accepted(staged)
-        best = newest(valid, spec).select(*spec.target_columns)
-        merged = _merge(previous, best, valid, spec, n_ok, lookback)
-        written = Observation()
-        write_part(merged.observe(written, F.count(F.lit(1)).alias("rows")), f"{path}/target")
-        row_count = written.get["rows"]
     else:
         kept.update(head.part_entries("target"))
         row_count = head.row_count
@@ -228,7 +220,7 @@ def _without_known_rows(
     return fresh.unionByName(staged.where(F.size("_reasons") > 0)), changed.get["rows"]
 
 
-PARTITION_COLUMN = "part_month"
+PARTITION_COLUMN = "part"
 
 
 def _merge(
@@ -244,7 +236,7 @@ def _merge(
     return merge_newest(previous, best, [spec.key], spec.cursor, delta_rows=n_ok)
 
 
-def rewrite_touched_months(
+def rewrite_touched_partitions(
     table: VersionedTable,
     head: Version | None,
     spec: TableSpec,
@@ -254,36 +246,38 @@ def rewrite_touched_months(
     merge: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
     extra_columns: tuple[str, ...] = (),
 ) -> tuple[dict[str, str], int]:
-    """Merge a checked delta into a month-partitioned target, rewriting only
-    the months it touches: the months of its rows, and the months where
-    earlier rows of its keys live (a later version may move month).  Every
-    other month folder is carried into the new version unchanged.
+    """Merge a checked delta into a target, rewriting only the partitions it
+    touches: those of its rows, and the months where earlier rows of its keys
+    live (a later version may move month, but never to another key bucket).
+    Every other folder is carried into the new version unchanged.
 
-    ``merge(previous, best, valid)`` combines the touched months' rows with
-    the delta's newest rows; ``extra_columns`` (strings) are kept in the
+    ``merge(previous, best, valid)`` combines the touched partitions' rows
+    with the delta's newest rows; ``extra_columns`` (strings) are kept in the
     target beside its columns.  Returns the version's target folders by
-    month and the target's row count."""
+    partition and the target's row count."""
     spark = staged.sparkSession
-    month = spec.partition_value()
+    partition = spec.partition_value()
     ddl = spec.target_ddl + "".join(f", {c} string" for c in extra_columns)
     valid = accepted(staged)
     best = newest(valid, spec).select(*spec.target_columns, *extra_columns)
-    previous_months = head.partitions("target") if head else {}
+    held_in = head.partitions("target") if head else {}
     previous_all = table.read("target", ddl, at=head)
 
-    keys = valid.select(spec.key)
-    if n_ok <= BROADCAST_KEY_LIMIT:
-        keys = F.broadcast(keys)
-    holders = previous_all.join(keys, spec.key, "left_semi").select(month.alias("m"))
-    arriving = best.select(month.alias("m"))
-    touched = sorted(r["m"] for r in holders.union(arriving).distinct().collect())
-
-    folders = [previous_months[m] for m in touched if m in previous_months]
-    unpartitioned = head is not None and not previous_months
+    changing = valid.select(partition.alias("p"))
+    if spec.partition_month is not None:
+        keys = valid.select(spec.key)
+        if n_ok <= BROADCAST_KEY_LIMIT:
+            keys = F.broadcast(keys)
+        holders = previous_all.join(keys, spec.key, "left_semi").select(partition.alias("p"))
+        changing = holders.union(best.select(partition.alias("p")))
+    touched = sorted(r["p"] for r in changing.distinct().collect())
+
+    folders = [held_in[p] for p in touched if p in held_in]
+    unpartitioned = head is not None and not held_in
     if folders:
         previous = spark.read.schema(ddl).parquet(*folders)
     elif unpartitioned:
-        # All of it moves into month folders, or untouched months would be lost.
+        # All of it moves into partitions, or untouched ones would be lost.
         previous = previous_all
     else:
         previous = spark.createDataFrame([], ddl)
@@ -291,15 +285,16 @@ def rewrite_touched_months(
     previous = previous.observe(replaced, F.count(F.lit(1)).alias("rows"))
 
     written = Observation()
-    out = merge(previous, best, valid).withColumn(PARTITION_COLUMN, month).observe(
-        written, F.count(F.lit(1)).alias("rows"), F.collect_set(PARTITION_COLUMN).alias("months")
-    )
+    out = merge(previous, best, valid).withColumn(PARTITION_COLUMN, partition)
+    if spec.partition_month is None:
+        # Every task has keys of every bucket; a large bucket is still split over tasks.
+        out = out.hint("rebalance", PARTITION_COLUMN)
+    out = out.observe(written, F.count(F.lit(1)).alias("rows"), F.collect_set(PARTITION_COLUMN).alias("partitions"))
     write_part(out, f"{path}/target", partition_by=PARTITION_COLUMN)
 
-    written_months = set(written.get["months"] or [])
-    months = {m: f for m, f in previous_months.items() if m not in touched}
-    months.update({m: f"{path}/target/{PARTITION_COLUMN}={m}" for m in written_months})
-    parts = {f"target/{m}": f for m, f in months.items()} or {"target": f"{path}/target"}
+    folder_of = {p: f for p, f in held_in.items() if p not in touched}
+    folder_of.update({p: f"{path}/target/{PARTITION_COLUMN}={p}" for p in written.get["partitions"] or []})
+    parts = {f"target/{p}": f for p, f in folder_of.items()} or {"target": f"{path}/target"}
     before = (head.row_count or 0) if head else 0
     replaced_rows = replaced.get["rows"] if folders or unpartitioned else 0
     return parts, before - replaced_rows + written.get["rows"]

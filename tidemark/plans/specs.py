@@ -52,7 +52,10 @@ class TableSpec:
     #: rewrites only the months its delta touches.  It should be a stable
     #: event time (a later version of a document rarely moves month); rows
     #: that do move are still found and removed from their old month.
+    #: Without one, a hash of the key deals the rows into ``key_buckets``.
     partition_month: str | None = None
+    #: Must stay the same for all syncs into one table.
+    key_buckets: int = 32
 
     @property
     def relational_types(self) -> dict[str, str]:
@@ -60,7 +63,10 @@ class TableSpec:
         return {c: "uuid" if c.endswith("_id") else "jsonb" for c in self.target_columns if c.endswith("_id") or c in _JSON_COLUMNS}
 
     def partition_value(self) -> Column:
-        """``yyyy-MM`` of ``partition_month`` (zone-free); ``none`` for null."""
+        """``yyyy-MM`` of ``partition_month`` (zone-free), ``none`` for null; or
+        the bucket of the key, from ``k0``, if the target has no such month."""
+        if self.partition_month is None:
+            return F.concat(F.lit("k"), F.pmod(F.xxhash64(self.key), F.lit(self.key_buckets)).cast("string"))
         month = F.substring(F.col(self.partition_month).cast("timestamp_ntz").cast("string"), 1, 7)
         return F.coalesce(month, F.lit("none"))
 

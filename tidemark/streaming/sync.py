@@ -36,7 +36,8 @@ def merge_batch(
     staged_path = f"{path}/delta"
     seen = Observation()
     checked = rep.checked(batch, spec)
-    write_part(checked.observe(seen, F.count_if(F.size("_reasons") == 0).alias("ok")), staged_path)
+    ok = F.size("_reasons") == 0
+    write_part(checked.observe(seen, F.count_if(ok).alias("ok"), F.count_if(~ok).alias("bad")), staged_path)
     staged = batch.sparkSession.read.schema(checked.schema).parquet(staged_path)
 
     n_ok = seen.get["ok"]
@@ -44,23 +45,17 @@ def merge_batch(
     def merge(previous: DataFrame, best: DataFrame, valid: DataFrame) -> DataFrame:
         return merge_newest(previous, best, [spec.key], spec.cursor, tie_break="_id", delta_rows=n_ok)
 
-    carried: dict[str, str] = {}
-    row_count = None
-    if spec.partition_month is not None:
-        parts, row_count = rep.rewrite_touched_months(
-            table, head, spec, staged, n_ok, path, merge, extra_columns=("_id",)
-        )
-        carried.update(parts)
+    parts, row_count = rep.rewrite_touched_partitions(
+        table, head, spec, staged, n_ok, path, merge, extra_columns=("_id",)
+    )
+    if seen.get["bad"] or head is None:
+        new_rejects = rep.rejected(staged, spec)
+        old_rejects = table.read("rejects", rep.REJECT_SCHEMA, at=head)
+        kept = old_rejects.join(new_rejects.select(*rep.REJECT_KEYS), rep.REJECT_KEYS, "left_anti")
+        write_part(kept.unionByName(new_rejects), f"{path}/rejects")
     else:
-        best = rep.newest(rep.accepted(staged), spec).select(*spec.target_columns, "_id")
-        previous = table.read("target", _target_with_id(spec), at=head)
-        write_part(merge(previous, best, None), f"{path}/target")
-
-    new_rejects = rep.rejected(staged, spec)
-    old_rejects = table.read("rejects", rep.REJECT_SCHEMA, at=head)
-    kept = old_rejects.join(new_rejects.select(*rep.REJECT_KEYS), rep.REJECT_KEYS, "left_anti")
-    write_part(kept.unionByName(new_rejects), f"{path}/rejects")
-    table.commit(version, path, row_count=row_count, batch_id=batch_id, parts=carried, stream=stream)
+        parts |= head.part_entries("rejects")
+    table.commit(version, path, row_count=row_count, batch_id=batch_id, parts=parts, stream=stream)
 
 
 def stream_sync(
