@@ -1,3 +1,6 @@
+import gzip
+import tracemalloc
+
 from pyspark.sql import functions as F
 
 from tidemark.llm import web_archives as wa
@@ -26,6 +29,25 @@ def test_versions_and_damage():
     assert list(wa._parse_arc("f", b"")) == []
 
 
+def test_a_record_cut_short_loses_no_other():
+    # Made-up damage: the first header declares more bytes than the file has.
+    data = b"http://a/ 1.2.3.4 2001 text/html 99999999999999\nlost\n\n" + b"http://b/ 1.2.3.4 2001 text/html 5\nplain\nhttp://c/ 1.2"
+    bad, plain, rest = wa._parse_arc("f", data)
+    assert bad["problem"] and bad["position"] == 0 and bad["payload"].endswith(b"lost\n\n")
+    assert (plain["url"], plain["payload"], plain["position"]) == ("http://b/", b"plain", data.index(b"http://b/"))
+    assert rest["problem"] and rest["payload"] == b"http://c/ 1.2" and rest["position"] == data.index(b"http://c/")
+
+
+def test_one_record_is_unpacked_at_a_time():
+    pages = [(b"http://a/%d" % k, b"20010203040506", b"x" * 1_000_000) for k in range(50)]
+    data = gzip.compress(archive(1, pages))
+    del pages
+    tracemalloc.start()
+    assert sum(len(row["payload"]) for row in wa._parse_arc("f", data)) == 50_000_000
+    assert tracemalloc.get_traced_memory()[1] < 10_000_000
+    tracemalloc.stop()
+
+
 def test_round_trip(spark):
     records = [(b"http://a/%d" % k, b"2001020304050%d" % k, BODY + b"\xff" * (k % 2)) for k in range(6)]
     rows = [("f", k, r) for k, r in enumerate(wa._parse_arc("f", archive(1, records)))]

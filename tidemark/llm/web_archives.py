@@ -15,13 +15,17 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 from collections.abc import Iterator
+from itertools import takewhile
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Records in one archive file, at most; a task holds one file in memory.
+#: Records in one archive file, at most.  A task holds one file as it is stored,
+#: but only one of its records unpacked; large pages need fewer in a file.
 ARCHIVE_RECORDS = 2_000
 #: Bytes of records that are handed on at a time.
 _BATCH_BYTES = 8 << 20
@@ -54,8 +58,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return files.select("path", "content").mapInArrow(lambda batches: _rows(batches, _parse_warc, _RECORDS), _RECORDS)
 
 
-def write_warc(captures: DataFrame, newest: str, path: str, least_bytes: int = 0) -> None:
-    """Write ``captures``, rows as of ``read_arc``, as compressed WARC files to the new folder ``path``.
+def write_warc(captures: DataFrame, newest: str, path: str, least_bytes: int = 0, archive_records: int = ARCHIVE_RECORDS) -> None:
+    """Write ``captures``, rows as of ``read_arc``, as compressed WARC files of at most
+    ``archive_records`` to the new folder ``path``.
 
     Of captures with equal payloads of at least ``least_bytes``, the one with
     the greatest value of the column ``newest`` is a response and the others
@@ -108,7 +113,7 @@ def write_warc(captures: DataFrame, newest: str, path: str, least_bytes: int = 0
     # A text file whose "lines" end as WARC records do is a WARC file; the
     # cast keeps every byte.
     record = F.concat(F.encode(head, "utf-8"), block).cast("string")
-    joined.select(record.alias("value")).write.option("lineSep", _END.decode()).option("maxRecordsPerFile", ARCHIVE_RECORDS).text(path, compression="gzip")
+    joined.select(record.alias("value")).write.option("lineSep", _END.decode()).option("maxRecordsPerFile", archive_records).text(path, compression="gzip")
 
 
 def _warc_date(archived_at: Column) -> Column:
@@ -133,8 +138,7 @@ def _rows(batches: Iterator[pa.RecordBatch], parse, schema: str) -> Iterator[pa.
     rows, size = [], 0
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            data = content.as_py()
-            for row in parse(path, gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data):
+            for row in parse(path, content.as_py()):
                 rows.append(row)
                 size += len(row["payload"])
                 if size > _BATCH_BYTES:
@@ -143,6 +147,22 @@ def _rows(batches: Iterator[pa.RecordBatch], parse, schema: str) -> Iterator[pa.
     yield pa.RecordBatch.from_pylist(rows, arrow)
 
 
+def _unpacked(data: bytes) -> BinaryIO:
+    """A file over ``data``, which is unpacked while it is read."""
+    file = io.BytesIO(data)
+    return gzip.GzipFile(fileobj=file) if data.startswith(b"\x1f\x8b") else file
+
+
+def _read(file: BinaryIO, size: int) -> bytes:
+    """The next ``size`` bytes, or what is left.  Piece by piece, as a damaged
+    header may declare any size and reading reserves all of it at once."""
+    pieces = []
+    while size and (piece := file.read(min(size, 1 << 20))):
+        pieces.append(piece)
+        size -= len(piece)
+    return b"".join(pieces)
+
+
 def _split_http(content: bytes) -> tuple[bytes, bytes]:
     """The server's headers, with the empty line after them, and the payload."""
     if not content.startswith(b"HTTP/"):
@@ -170,22 +190,32 @@ def _header(line: bytes, fields: list[str]) -> dict[str, str] | None:
 
 def _parse_arc(path: str, data: bytes) -> Iterator[dict]:
     version, fields, at = 1, _FIELDS[1], 0
-    while at < len(data):
-        if data[at : at + 1] in (b"\n", b"\r"):
-            at += 1
-            continue
-        end = data.find(b"\n", at)
-        line = data[at : end if end >= 0 else len(data)]
+    file, damaged = _unpacked(data), []
+
+    def problem() -> dict:
+        payload = b"".join(damaged)
+        return {"archive": path, "position": at - len(payload), "version": version, "payload": payload, "problem": "no readable header with all its bytes"}
+
+    while line := file.readline():
+        if not damaged:  # line ends between records
+            at += len(line) - len(line := line.lstrip(b"\r\n"))
+            if not line:
+                continue
         # The version block has the header line of version 1 in either version.
-        header = _header(line, _FIELDS[1] if line.startswith(b"filedesc:") else fields)
-        body = end + 1
-        if header is None or end < 0 or body + int(header["Archive-length"]) > len(data):
-            after = _next_header(data, end, fields)
-            yield {"archive": path, "position": at, "version": version, "payload": data[at:after], "problem": "no readable header with all its bytes"}
-            at = after
+        about = line.startswith(b"filedesc:")
+        header = _header(line[:-1], _FIELDS[1] if about else fields) if line.endswith(b"\n") else None
+        if header and damaged:
+            yield problem()
+            damaged = []
+        size = int(header["Archive-length"]) if header else 0
+        content = _read(file, size)
+        if header is None or len(content) < size:
+            damaged.append(line)
+            at += len(line)
+            if content:  # all that was left; it may hold whole records
+                file = io.BytesIO(content)
             continue
-        content = data[body : body + int(header["Archive-length"])]
-        if line.startswith(b"filedesc:"):
+        if about:
             first, _, names = content.partition(b"\n")
             version = 2 if first.startswith(b"2") else 1
             named = names.split(b"\n")[0].decode("ascii", "replace").split()
@@ -206,35 +236,25 @@ def _parse_arc(path: str, data: bytes) -> Iterator[dict]:
                 "payload": payload,
                 "payload_digest": digest(payload),
             }
-        at = body + len(content)
-
-
-def _next_header(data: bytes, at: int, fields: list[str]) -> int:
-    """Where the next readable header line after ``at`` begins, or the end."""
-    while at >= 0:
-        end = data.find(b"\n", at + 1)
-        if _header(data[at + 1 : end if end >= 0 else len(data)], fields):
-            return at + 1
-        at = end
-    return len(data)
+        at += len(line) + size
+    if damaged:
+        yield problem()
 
 
 # WARC
 
 
 def _parse_warc(path: str, data: bytes) -> Iterator[dict]:
-    at = 0
-    while (end := data.find(_END, at)) >= 0:
-        lines = data[at:end].decode("utf-8", "replace").split("\r\n")
-        if not lines[0].startswith("WARC/"):
-            raise ValueError(f"{path} has no WARC record at byte {at}")
-        header = dict(line.split(": ", 1) for line in lines[1:] if ": " in line)
-        body = end + len(_END)
-        content = data[body : body + int(header["Content-Length"])]
-        head, payload = _split_http(content)
+    file = _unpacked(data)
+    while first := file.readline():
+        if not first.startswith(b"WARC/"):
+            raise ValueError(f"{path} has no WARC record where one should begin: {first[:80]!r}")
+        lines = takewhile(lambda line: line.strip(), iter(file.readline, b""))
+        header = dict(line.decode("utf-8", "replace").rstrip("\r\n").split(": ", 1) for line in lines if b": " in line)
+        head, payload = _split_http(_read(file, int(header["Content-Length"])))
         found = header["WARC-Payload-Digest"].removeprefix("sha1:")
         if header["WARC-Type"] == "response" and digest(payload) != found:
-            raise ValueError(f"{path} has a damaged payload at byte {at}")
+            raise ValueError(f"{path} has a damaged payload in {header['WARC-Record-ID']}")
         yield {
             "record_id": header["WARC-Record-ID"],
             "record_type": header["WARC-Type"],
@@ -245,4 +265,4 @@ def _parse_warc(path: str, data: bytes) -> Iterator[dict]:
             "http_head": head,
             "payload": payload,
         }
-        at = body + len(content) + len(_END)
+        file.read(len(_END))
