@@ -19,9 +19,12 @@ from pyspark.sql.window import Window
 
 from tidemark.session import table_path
 
-#: Codes that a table holds, and queries that search it in one task.
+#: Codes that a table holds, and queries that search it in one task.  A table
+#: is copied and indexed once per task, so there are no more of those than it
+#: takes to keep all cores busy, with at least ``FEWEST_QUERIES`` each.
 TABLE_ROWS = 1_000_000
-QUERY_ROWS = 1_000
+QUERY_ROWS = 50_000
+FEWEST_QUERIES = 100
 _SEGMENTS = 4
 #: Segment values by how many of their 16 bits are set.
 _MASKS = [np.flatnonzero(np.bitwise_count(np.arange(1 << 16, dtype=np.uint16)) == n) for n in range(17)]
@@ -51,7 +54,9 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = 10) -> DataFram
     far as segments don't tell codes apart, but no task holds more than a block.
     """
     tables = -(-codes.count() // TABLE_ROWS) or 1
-    groups = -(-queries.count() // QUERY_ROWS) or 1
+    asked = queries.count()
+    busy = -(-2 * codes.sparkSession.sparkContext.defaultParallelism // tables)
+    groups = max(-(-asked // QUERY_ROWS), min(-(-asked // FEWEST_QUERIES), busy), 1)
     part = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = queries.select("id", "code", part(groups).alias("queries")).withColumn("table", every(tables))
