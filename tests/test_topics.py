@@ -36,6 +36,17 @@ def test_received_messages_are_every_non_null_value(spark, folder):
     assert got == Counter(decoded(raw_values(folder)))
 
 
+@pytest.mark.parametrize("values", [["a", "b", None, "b"], []])
+def test_topic_exported_as_a_folder_of_files(spark, values):
+    # Made-up messages for the test, in two files.
+    source = work_dir(spark, "topic_folder")
+    records = spark.createDataFrame([(v,) for v in values], "value string")
+    publish(records.repartition(2), Topic(name="t", fmt="parquet", path=f"{source}/topic_messages.parquet"))
+    want = sorted(v for v in values if v is not None)
+    assert sorted(r.value for r in messaging.received_messages_preview(spark, source).collect()) == want
+    assert sorted(r.value for r in messaging.topic_to_text(spark, source).collect()) == want
+
+
 def test_text_files_hold_every_line_of_every_value(spark, folder):
     got = Counter(r.value for r in messaging.topic_to_text(spark, folder).collect())
     lines = [line for v in decoded(raw_values(folder)) for line in v.splitlines() or [""]]

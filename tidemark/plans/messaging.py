@@ -1,7 +1,7 @@
 """Jobs over message topics and document streams.
 
-``source_dir`` holds topic exports as ``<topic>.parquet`` files in the Kafka
-source's record columns; the same jobs run against a broker by passing a
+``source_dir`` holds topic exports as ``<topic>.parquet``, files or folders of
+files, in the Kafka source's record columns; the same jobs run against a broker by passing a
 Kafka :class:`~tidemark.sources.topics.Topic` to the streaming functions.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import specs
-from tidemark.session import work_dir
+from tidemark.session import stream_path, work_dir
 from tidemark.sinks.keyed import create_database
 from tidemark.sinks.versioned import VersionedTable
 from tidemark.sources.topics import Topic
@@ -24,7 +24,7 @@ TOPIC = "topic_messages"
 
 def exported_topic(source_dir: str, name: str = TOPIC) -> Topic:
     """The topic exported as ``<name>.parquet`` in ``source_dir``."""
-    return Topic(name=name, fmt="parquet", path=source_dir, glob=f"{name}.parquet")
+    return Topic(name=name, fmt="parquet", path=stream_path(source_dir, name))
 
 
 def topic_to_text(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,10 +70,10 @@ def topic_to_character_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _event_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The event documents as a stream, a file at a time."""
+    """The event documents as a stream.  All that are there make one batch, so
+    the order of their files doesn't matter."""
     spec = specs.EVENT_LOGS
-    reader = spark.readStream.schema(spec.source_schema).option("pathGlobFilter", f"{spec.collection}.parquet")
-    return reader.option("maxFilesPerTrigger", "1").parquet(source_dir)
+    return spark.readStream.schema(spec.source_schema).parquet(stream_path(source_dir, spec.collection))
 
 
 def live_daily_visits(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -73,7 +73,8 @@ def drain_to_named_result(
         _run_available(rows.writeStream.format("memory").queryName(name), checkpoint)
     else:
         _run_available(rows.writeStream.format("parquet"), checkpoint, folder)
-        spark.read.parquet(folder).createOrReplaceTempView(name)
+        # A topic without messages leaves no file to take the schema from.
+        spark.read.schema("value string").parquet(folder).createOrReplaceTempView(name)
     return spark.sql(f"SELECT value FROM {name}")
 
 
