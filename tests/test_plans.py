@@ -87,3 +87,14 @@ def test_newest_merge_never_windows_the_target(spark, sf001):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "BroadcastHashJoin" in text and "LeftSemi" in text and "LeftAnti" in text
     assert "Window" not in text
+
+
+def test_keys_of_a_large_delta_do_not_pass_through_the_driver(spark):
+    from tidemark.operators import upsert
+
+    target = spark.range(0, 60_000).selectExpr("id", "'old' AS state")
+    delta = spark.range(30_000, 90_000).selectExpr("id", "'new' AS state")
+    merged = upsert(target, delta, ["id"], delta_rows=60_000)
+    counts = {r.state: r["count"] for r in merged.groupBy("state").count().collect()}
+    assert counts == {"old": 30_000, "new": 60_000}
+    assert "Broadcast" not in plan_text(merged, mode="simple")
