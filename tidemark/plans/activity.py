@@ -80,7 +80,8 @@ class MartChanges:
 
     def _publish(self, more: DataFrame, run_at: dt.datetime, version: int) -> None:
         held = read_keyed_table(self.spark, self.name).drop("version", "bucket")
-        rows = more.join(held, "user_id", "left").na.fill(0, SUMS)
+        # Both sides grow with the users: neither should pass through the driver.
+        rows = more.join(held.hint("merge"), "user_id", "left").na.fill(0, SUMS)
         old = F.col("sessions")
         change = F.when(old == 0, "added").when(old + F.col("more_sessions") == 0, "removed").otherwise("changed")
         sums = [(F.col(c) + F.col(f"more_{c}")).cast(t).alias(c) for c, t in zip(SUMS, ("long", "decimal(38,0)", "long"))]
