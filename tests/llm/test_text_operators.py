@@ -205,3 +205,31 @@ def test_classifiers_without_labels_accept_everything(docs, spark):
     assert all(r.score >= quality.ACCEPTED for r in quality.score_quality(docs, quality.fit_quality(docs, none)).collect())
     assert {r.score for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, none)).collect()} == {0.0}
     assert len(quality.measures(pa.array([], pa.string()))) == 0
+
+
+def test_quality_is_learned_from_every_labelled_text(spark):
+    """60,000 good texts and a few bad ones: each counts in the mean and the threshold."""
+    # Made up for the test.
+    rows = spark.range(60_010).select(F.col("id").alias("doc_id"), F.expr("if(id < 60000, 'a plain line of words', '$$$ ### $$$ ###')").alias("text"), F.expr("int(id < 60000)").alias("quality"))
+    model = quality.fit_quality(rows.select("doc_id", "text"), rows.select("doc_id", "quality"))
+    good, bad = quality.measures(pa.array(["a plain line of words", "$$$ ### $$$ ###"]))
+    assert model.mean == pytest.approx((60_000 * good + 10 * bad) / 60_010)
+    assert (model.scores(np.array([good, bad])) >= quality.ACCEPTED).tolist() == [True, False]
+
+
+def test_preferences_of_all_pairs(spark):
+    """Weights from grouped sums are those of all single pairs."""
+    random = np.random.default_rng(0)
+    label, x = np.repeat([0, 1], [40, 60]), random.normal(size=(100, 2)) + np.repeat([0, 1], [40, 60])[:, None]
+    rows = spark.createDataFrame([(int(k), v.tolist()) for k, v in zip(label, x)], "label int, measures array<double>")
+    weights = quality._preference_weights(rows, np.zeros(2), np.ones(2))
+    difference = (x[label == 1][:, None] - x[label == 0]).reshape(-1, 2)
+    slope = 1e-3 * weights - (difference / (1 + np.exp(difference @ weights))[:, None]).mean(0)
+    assert np.abs(slope).max() < 2e-3
+
+
+def test_middle_after_smallest(spark):
+    values = np.random.default_rng(0).normal(size=3000).round(2)
+    strengths = spark.createDataFrame([(float(v),) for v in values], "strength double")
+    for rank in (1, 1234, 2999):
+        assert quality._middle_after(strengths, rank) == pytest.approx(np.sort(values)[rank - 1 : rank + 1].mean())

@@ -8,7 +8,7 @@ new document is scored without comparing it with any other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.near_duplicates import shingle_sets
-from tidemark.llm.training import labelled_sample
 from tidemark.llm.words import NOT_SPACE, SpanHashes, blocks, find_words
 from tidemark.session import table_path
 
-#: Labelled documents to learn from, at most, and pairs drawn from them.
-TRAINING_ROWS = 20_000
-TRAINING_PAIRS = 100_000
+#: Documents are compared in groups whose strengths lie in steps of this size,
+#: so many on either side of 0; the outermost groups are open.
+STEP, STEPS = 0.25, 64
 #: The score at the threshold; documents with it or more are accepted.
 ACCEPTED = 0.7
 
@@ -73,48 +72,118 @@ def measures(texts: pa.Array) -> np.ndarray:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Learn from ``labels(doc_id, quality)``, 1 for good and 0 for bad.
+    """Learn from all ``labels(doc_id, quality)``, 1 for good and 0 for bad.
 
     Every pair of a good and a bad document is a preference; their measures'
     difference goes into a logistic loss.  The threshold is the quantile of
-    the training documents' strengths at the share of bad ones.  Without
+    the labelled documents' strengths at the share of bad ones.  Without
     documents of both kinds nothing is learned and every text is accepted.
     """
-    sample = labelled_sample(docs, labels, "quality", TRAINING_ROWS)
+    width = len(_KINDS) + 3
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = measures(batch["text"])
-            flat = pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
-            yield pa.RecordBatch.from_arrays([batch["label"], flat], ["label", "measures"])
-
-    rows = sample.mapInArrow(measured, "label int, measures array<double>").collect()
-    good = np.array([r.measures for r in rows if r.label == 1])
-    bad = np.array([r.measures for r in rows if r.label == 0])
-    if not len(good) or not len(bad):
-        return QualityModel(np.zeros(len(_KINDS) + 3), np.zeros(len(_KINDS) + 3), 0.0)
-    both = np.concatenate([good, bad])
-    mean, spread = both.mean(0), both.std(0) + 1e-3
-    random = np.random.default_rng(0)
-    pairs = random.integers(0, [[len(good)], [len(bad)]], (2, TRAINING_PAIRS))
-    weights = _preference_weights((good[pairs[0]] - bad[pairs[1]]) / spread) / spread
-    # A good document's measures may lie beyond all that were seen; the middle
-    # of the gap at the quantile leaves room on both sides.
-    threshold = np.quantile((both - mean) @ weights, len(bad) / len(both), method="midpoint")
-    return QualityModel(mean, weights, float(threshold))
-
-
-def _preference_weights(differences: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
-    """Minimise ``log(1 + exp(-difference @ weights))`` by Newton's method."""
-    weights = np.zeros(differences.shape[1])
+            flat = pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * width, values.ravel())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], flat], ["doc_id", "measures"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int").alias("label")).where("label in (0, 1)")
+    # Measured before the join, which then moves a few numbers instead of texts.
+    rows = texts.mapInArrow(measured, "doc_id long, measures array<double>").join(known, "doc_id").select("label", "measures")
+    rows = rows.coalesce(max(docs.rdd.getNumPartitions(), 1)).persist()
+    try:
+        moments = _summed(rows, lambda label, x: np.stack([np.column_stack([np.ones(len(x)), x, x * x])[label == k].sum(0) for k in (0, 1)]), width)
+        n_bad, n_good = moments[:, 0]
+        if not n_good or not n_bad:
+            return QualityModel(np.zeros(width), np.zeros(width), 0.0)
+        mean, square = np.split(moments.sum(0)[1:] / (n_good + n_bad), 2)
+        spread = np.sqrt(np.maximum(square - mean**2, 0)) + 1e-3
+        weights = _preference_weights(rows, mean, spread) / spread
+
+        def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays([pa.array((_matrix(batch, width) - mean) @ weights)], ["strength"])
+
+        # A good document's measures may lie beyond all that were seen; the middle
+        # of the gap at the quantile leaves room on both sides.
+        return QualityModel(mean, weights, _middle_after(rows.mapInArrow(strengths, "strength double"), int(n_bad)))
+    finally:
+        rows.unpersist()
+
+
+def _matrix(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    return batch["measures"].flatten().to_numpy().reshape(-1, width)
+
+
+def _summed(rows: DataFrame, part: Callable[[np.ndarray, np.ndarray], np.ndarray], width: int) -> np.ndarray:
+    """The sum of ``part(labels, measures)`` over all batches of rows."""
+    nothing = part(np.zeros(0, np.int32), np.zeros((0, width)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((part(batch["label"].to_numpy(), _matrix(batch, width)) for batch in batches), nothing)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
+
+    totals = rows.mapInArrow(run, "total binary").rdd.map(lambda r: np.frombuffer(r.total).reshape(nothing.shape))
+    return totals.treeAggregate(nothing, np.add, np.add)
+
+
+def _preference_weights(rows: DataFrame, mean: np.ndarray, spread: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
+    """Minimise the mean of ``log(1 + exp(-difference @ weights))`` over all
+    pairs of a good and a bad document by Newton's method.
+
+    A pair's loss depends on the strengths of its documents.  Those of nearly
+    equal strength are summed up where they lie, and the sums are paired.
+    """
+    width = len(mean)
+    weights = np.zeros(width)
     for _ in range(25):
-        lost = 1 / (1 + np.exp(np.clip(differences @ weights, -30, 30)))
-        slope = penalty * weights - differences.T @ lost / len(differences)
-        curve = (differences * (lost * (1 - lost))[:, None]).T @ differences / len(differences)
-        weights -= np.linalg.solve(curve + penalty * np.eye(len(weights)), slope)
+
+        def groups(label: np.ndarray, x: np.ndarray, weights: np.ndarray = weights) -> np.ndarray:
+            x = (x - mean) / spread
+            group = np.clip(np.rint(x @ weights / STEP), -STEPS, STEPS).astype(int) + STEPS
+            values = np.column_stack([np.ones(len(x)), x, (x[:, :, None] * x[:, None]).reshape(len(x), width * width)])
+            sums = np.zeros((2, 2 * STEPS + 1, values.shape[1]))
+            order = np.lexsort((group, label))
+            label, group = label[order], group[order]
+            first = np.flatnonzero(np.diff(label * len(sums[0]) + group, prepend=-1))
+            if len(first):
+                sums[label[first], group[first]] = np.add.reduceat(values[order], first)
+            return sums
+
+        bad, good = (side[side[:, 0] > 0] for side in _summed(rows, groups, width))
+        (n_bad, x_bad, square_bad), (n_good, x_good, square_good) = (np.split(side, [1, width + 1], 1) for side in (bad, good))
+        difference = x_good @ weights / n_good[:, 0], x_bad @ weights / n_bad[:, 0]
+        lost = 1 / (1 + np.exp(np.clip(np.subtract.outer(*difference), -30, 30)))
+        doubt = lost * (1 - lost)
+        pairs = n_good.sum() * n_bad.sum()
+        slope = penalty * weights - ((lost @ n_bad).T @ x_good - (lost.T @ n_good).T @ x_bad)[0] / pairs
+        mixed = x_good.T @ doubt @ x_bad
+        squares = ((doubt @ n_bad).T @ square_good + (doubt.T @ n_good).T @ square_bad).reshape(width, width)
+        step = np.linalg.solve((squares - mixed - mixed.T) / pairs + penalty * np.eye(width), slope)
+        weights = weights - step
+        if np.abs(step).max() < 0.01:
+            break
     return weights
 
 
+def _middle_after(strengths: DataFrame, rank: int) -> float:
+    """The middle between the ``rank`` smallest strengths and all others,
+    found by counting ever smaller ranges."""
+    low, high = strengths.agg(F.min("strength"), F.max("strength")).first()
+    while low < high:
+        place = F.floor((F.col("strength") - low) / (high - low) * 1000)
+        counted = strengths.where(F.col("strength").between(low, high)).groupBy(place.alias("place"))
+        ranges = sorted(counted.agg(F.min("strength"), F.max("strength"), F.count("*")).drop("place").collect())
+        for (low, high, n), (following, *_) in zip(ranges, [*ranges[1:], ranges[-1]]):
+            if rank == n:
+                return (high + following) / 2
+            if rank < n:
+                break
+            rank -= n
+    return low
+
+
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` with a ``score`` from 0 to 1 for each whole text.
 
