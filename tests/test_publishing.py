@@ -1,6 +1,8 @@
 """Targets stay whole over any sequence of syncs, streams and readers."""
 
 import datetime as dt
+import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from tidemark.plans import catalog, characters, jobs, specs
 from tidemark.plans import replication as rep
 from tidemark.plans.generate import generate
 from tidemark.session import build_session, work_dir
-from tidemark.sinks.versioned import VersionedTable
+from tidemark.sinks.versioned import VersionedTable, write_part
 from tidemark.streaming import sync as stream_sync
 from tidemark.streaming.topics import is_json_object
 
@@ -96,3 +98,10 @@ def test_replicate_all_with_empty_collections(spark):
         generate(spark, spec.collection, 5).limit(rows).write.parquet(f"{folder}/{spec.collection}.parquet")
     found = {r.table_name: r.row_count for r in jobs.replicate_all(spark, folder).collect()}
     assert found.pop("user_recommendations") == 0 and set(found.values()) == {5}
+
+
+def test_parts_are_compressed_with_zstd(spark):
+    """Ids in hexadecimal text take well under one byte for each character."""
+    folder = work_dir(spark, "compressed")
+    write_part(spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("id")).coalesce(1), folder)
+    assert sum(os.path.getsize(f) for f in glob.glob(f"{folder.removeprefix('file:')}/*.parquet")) < 0.7 * 20_000 * 32
