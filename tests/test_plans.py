@@ -7,8 +7,10 @@ import io
 import contextlib
 
 import pytest
+from pyspark.sql import functions as F
 
-from tidemark.operators import newer_than
+from tidemark.operators import latest_per_key, newer_than, upsert
+from tidemark.operators.merge import BROADCAST_KEY_LIMIT
 from tidemark.plans import characters, jobs, specs
 from tidemark.plans import replication as rep
 
@@ -98,3 +100,13 @@ def test_keys_of_a_large_delta_do_not_pass_through_the_driver(spark):
     counts = {r.state: r["count"] for r in merged.groupBy("state").count().collect()}
     assert counts == {"old": 30_000, "new": 60_000}
     assert "Broadcast" not in plan_text(merged, mode="simple")
+
+
+def test_large_delta_is_ordered_once(spark):
+    """Only the rows that go into the target are ordered by version; its keys are taken as they are."""
+    valid = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1)], "k string, t int")
+    target = spark.createDataFrame([("a", 0), ("c", 0)], "k string, t int")
+    delta = latest_per_key(valid, ["k"], [F.desc("t")])
+    merged = upsert(target, delta, ["k"], delta_rows=BROADCAST_KEY_LIMIT + 1, keys_from=valid)
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
+    assert sorted(map(tuple, merged.collect())) == [("a", 2), ("b", 1), ("c", 0)]
