@@ -36,6 +36,8 @@ TABLES = [
     "comic_characters",
     "comic_characters_next",
     "topic_messages",
+    "documents",
+    "benchmark",
 ]
 
 
