@@ -9,10 +9,15 @@ import contextlib
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.functions import arrived_before
+from tidemark.functions.timestamps import epoch_seconds
 from tidemark.operators import latest_per_key, newer_than, upsert
 from tidemark.operators.merge import BROADCAST_KEY_LIMIT
 from tidemark.plans import characters, jobs, specs
 from tidemark.plans import replication as rep
+from tidemark.plans.generate import generate
+from tidemark.session import work_dir
+from tidemark.sinks.versioned import VersionedTable, write_part
 
 
 def plan_text(df, mode="formatted"):
@@ -29,6 +34,17 @@ def test_mark_is_pushed_into_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(last_modified), GreaterThan(last_modified,2026-06-01T00:00)]" in text
 
 
+def test_arrival_is_pushed_into_the_scan(spark, tmp_path):
+    """Ids of documents that arrived a second before, at and after the moment, in both cases of letters."""
+    moment = dt.datetime(2026, 4, 14, 13, 20, 26)
+    seconds = epoch_seconds(moment)
+    ids = [f"{seconds + d:08x}" + "0" * 16 for d in (-1, 0, 1)]
+    spark.createDataFrame([(i,) for i in [*ids, *map(str.upper, ids), None]], "_id string").write.parquet(f"{tmp_path}/ids")
+    seen = spark.read.parquet(f"{tmp_path}/ids").where(arrived_before(F.col("_id"), moment))
+    assert sorted(r["_id"] for r in seen.collect()) == sorted([ids[0], ids[0].upper()])
+    assert f"LessThan(_id,{seconds:08x})" in plan_text(seen)
+
+
 def test_newest_version_is_a_partial_top_one_before_the_shuffle(spark, sf001):
     docs = jobs.read_source(spark, sf001, specs.USER_SESSIONS)
     text = plan_text(rep.first_sync_rows(docs, specs.USER_SESSIONS), mode="simple")
@@ -110,3 +126,26 @@ def test_large_delta_is_ordered_once(spark):
     merged = upsert(target, delta, ["k"], delta_rows=BROADCAST_KEY_LIMIT + 1, keys_from=valid)
     assert merged._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
     assert sorted(map(tuple, merged.collect())) == [("a", 2), ("b", 1), ("c", 0)]
+
+
+def test_large_sync_broadcasts_nothing(spark, monkeypatch):
+    """Neither the keys of a large run's documents nor those of its few rejects pass through the driver."""
+    spec = specs.USER_SESSIONS
+    docs = generate(spark, spec.collection, BROADCAST_KEY_LIMIT + 5_000)
+    number = F.abs(F.xxhash64("_id")) % 100
+    docs = docs.withColumn("user_id", F.when(number > 0, F.col("user_id"))).cache()  # made-up faults
+    table = VersionedTable(spark, work_dir(spark, "large_sync"))
+    later = docs.withColumn(spec.cursor, (F.col(spec.cursor) + F.expr("INTERVAL 400 DAYS")).cast("timestamp_ntz"))
+    rep.sync_collection(docs, spec, table)
+    plans = {}
+
+    def recorded(df, path, **options):
+        plans[path.rsplit("/", 1)[1]] = plan_text(df, mode="simple")
+        write_part(df, path, **options)
+
+    monkeypatch.setattr(rep, "write_part", recorded)
+    result = rep.sync_collection(later, spec, table)
+    assert result.accepted > BROADCAST_KEY_LIMIT and 0 < result.rejected < 5_000
+    assert rep.read_rejects(table).count() == result.rejected
+    assert set(plans) == {"delta", "target", "rejects"}
+    assert not [part for part, plan in plans.items() if "Broadcast" in plan]

@@ -9,6 +9,7 @@ from tidemark.functions.encoding import (
 from tidemark.functions.ids import canonical_uuid, is_uuid_text, md5_uuid
 from tidemark.functions.timestamps import (
     arrival_seconds,
+    arrived_before,
     duration_micros,
     duration_seconds,
     iso_text,
@@ -17,6 +18,7 @@ from tidemark.functions.timestamps import (
 
 __all__ = [
     "arrival_seconds",
+    "arrived_before",
     "canonical_uuid",
     "duration_micros",
     "duration_seconds",
