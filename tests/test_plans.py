@@ -9,7 +9,7 @@ import contextlib
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.functions import arrived_before
+from tidemark.functions import arrived_before, ntz_literal
 from tidemark.functions.timestamps import epoch_seconds
 from tidemark.operators import latest_per_key, newer_than, upsert
 from tidemark.operators.merge import BROADCAST_KEY_LIMIT
@@ -149,3 +149,30 @@ def test_large_sync_broadcasts_nothing(spark, monkeypatch):
     assert rep.read_rejects(table).count() == result.rejected
     assert set(plans) == {"delta", "target", "rejects"}
     assert not [part for part, plan in plans.items() if "Broadcast" in plan]
+
+
+def test_interval_read_again_is_compared_with_that_interval_alone(spark, monkeypatch):
+    spec = specs.USER_SESSIONS
+    day = F.make_dt_interval(F.abs(F.xxhash64("_id") % 300).cast("int"))
+    docs = generate(spark, spec.collection, 500).withColumn(spec.cursor, ntz_literal("2026-01-01") + day).cache()
+    table = VersionedTable(spark, work_dir(spark, "interval"))
+    rep.sync_collection(docs.where(F.col(spec.cursor) < ntz_literal("2026-06-01")), spec, table)
+    bound = table.head().high_water_mark - dt.timedelta(days=30)
+    plans = {}
+
+    def recorded(df, path, **options):
+        plans[path.rsplit("/", 1)[1]] = plan_text(df)
+        write_part(df, path, **options)
+
+    monkeypatch.setattr(rep, "write_part", recorded)
+    rep.sync_collection(docs, spec, table, lookback=dt.timedelta(days=30))
+    assert f"GreaterThan(last_modified,{bound.isoformat(timespec='minutes')})" in plans["changed"]
+    whole = rep.first_sync_rows(docs, spec)
+    assert sorted(map(str, rep.read_target(table, spec).collect())) == sorted(map(str, whole.collect()))
+
+
+def test_targets_are_compared_without_a_broadcast(spark, data_root):
+    missed = jobs.late_arrivals_missed(spark, f"{data_root}/sf0.001")
+    missed.collect()
+    final = plan_text(missed, mode="simple").split("Initial Plan")[0]
+    assert final.count("SortMergeJoin") == 2 and "Broadcast" not in final
